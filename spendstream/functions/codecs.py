@@ -188,6 +188,30 @@ def quarantine_enriched(topic: DataFrame) -> DataFrame:
     return distinct_messages(rejected.select(*ENVELOPE_POSITION, "value", "reason"))
 
 
+def decode_sql_transactions(topic: DataFrame) -> DataFrame:
+    """Transaction messages typed by the SQL script's table schema.
+
+    Only JSON objects are read (null values and broken JSON are skipped);
+    unknown fields are ignored. ``id`` and ``time`` keep their text (a
+    number gives its text); ``user_id`` and ``product_id`` become 32-bit and
+    ``amount`` 64-bit integers, null when missing or not representable. The
+    message's position and time are kept for ordering.
+    """
+    v = F.col("_v")
+    user_id, _ = J.lenient_integer(v, _t("user_id"), "user_id", J.INT32_MIN, J.INT32_MAX)
+    product_id, _ = J.lenient_integer(v, _t("product_id"), "product_id", J.INT32_MIN, J.INT32_MAX)
+    amount, _ = J.lenient_integer(v, _t("amount"), "amount", J.INT64_MIN, J.INT64_MAX, as_type="bigint")
+    rows = _parsed(topic, TRANSACTION_FIELDS).where(F.col("_is_object")).select(
+        *ENVELOPE_POSITION,
+        F.when(J.text_field_ok(_t("id")), J.field_text(v, "id")).alias("id"),
+        user_id.alias("user_id"),
+        amount.alias("amount"),
+        product_id.alias("product_id"),
+        F.when(J.text_field_ok(_t("time")), J.field_text(v, "time")).alias("time"),
+    )
+    return distinct_messages(rows)
+
+
 # ---------------------------------------------------------------- encoding
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
+INT64_MIN = -(2**63)
+INT64_MAX = 2**63 - 1
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
@@ -52,7 +54,9 @@ def text_field_ok(type_name: Column) -> Column:
     return is_absent_or_null(type_name) | (type_name == "STRING") | is_number(type_name)
 
 
-def lenient_integer(variant: Column, t: Column, name: str, low: int, high: int) -> tuple[Column, Column]:
+def lenient_integer(
+    variant: Column, t: Column, name: str, low: int, high: int, as_type: str = "int"
+) -> tuple[Column, Column]:
     """Read an integer field the way a lenient JSON binder does.
 
     ``t`` is the field's JSON type (:func:`field_type`). Accepts a JSON
@@ -70,7 +74,7 @@ def lenient_integer(variant: Column, t: Column, name: str, low: int, high: int)
         .when(is_number(t), truncated.cast("decimal(38,0)"))
         .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]{1,30}$"), text.cast("decimal(38,0)"))
     )
-    value = F.when(whole.between(low, high), whole.cast("int"))
+    value = F.when(whole.between(low, high), whole.cast(as_type))
     ok = is_absent_or_null(t) | value.isNotNull()
     return value, ok
 

@@ -181,7 +181,7 @@ def enrich_lookup(
 def left_join_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Each SQL transaction with every customer row of its integer user id, or one null row."""
     dim = customers.select(F.col("user_id").alias("_c_user_id"), "name")
-    joined = join_dimension(transactions, dim, "user_id", "_c_user_id", how="left", row_id=["id", "time"])
+    joined = join_dimension(transactions, dim, "user_id", "_c_user_id", how="left", row_id=MESSAGE_ID)
     return joined.select("id", "user_id", "name", "amount", "product_id")
 
 
@@ -189,8 +189,8 @@ def left_join_enrich(transactions: DataFrame, customers: DataFrame, products: Da
     """The SQL enrichment: two left joins by integer ids, then the 32-bit total."""
     cust = customers.select(F.col("user_id").alias("_c_user_id"), "name")
     prod = products.select(F.col("product_id").alias("_p_product_id"), "product", "category", "price")
-    with_c = join_dimension(transactions, cust, "user_id", "_c_user_id", how="left", row_id=["id", "time"])
-    with_p = join_dimension(with_c, prod, "product_id", "_p_product_id", how="left", row_id=["id", "time"])
+    with_c = join_dimension(transactions, cust, "user_id", "_c_user_id", how="left", row_id=MESSAGE_ID)
+    with_p = join_dimension(with_c, prod, "product_id", "_p_product_id", how="left", row_id=MESSAGE_ID)
     return with_p.select(
         "id",
         "user_id",

@@ -35,10 +35,10 @@ def rank_within_key(
     splits = tagged.groupBy("_split", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(key).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = splits.select(F.col("_split").alias("_s"), F.col(key).alias("_k"), "_before", "_first")
-    joined = tagged.join(offsets, (F.col("_split") == F.col("_s")) & F.col(key).eqNullSafe(F.col("_k")))
+    offsets = splits.select(F.col("_split").alias("_s_split"), F.col(key).alias("_s_key"), "_before", "_first")
+    joined = tagged.join(offsets, (F.col("_split") == F.col("_s_split")) & F.col(key).eqNullSafe(F.col("_s_key")))
     rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    return joined.withColumn(rank_col, rank).drop("_split", "_pos", "_before", "_first", "_s", "_k")
+    return joined.withColumn(rank_col, rank).drop("_split", "_pos", "_before", "_first", "_s_split", "_s_key")
 
 
 def with_previous(
