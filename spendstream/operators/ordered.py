@@ -7,6 +7,13 @@ splits a hot key over many tasks; each task numbers its rows in sorted order,
 and a small table of per-split counts turns local numbers into positions
 within the key. The predecessor of a row is then an equi-join on
 ``(key, position)``, whose pairs are unique and spread evenly.
+
+Range bounds are sampled from the input, whose row order after a shuffle is
+not fixed, so two reads of the same range-partitioned rows may place them in
+different splits. The tagged rows are therefore written once to the
+checkpoint folder and both the per-split summary and the rows read that
+copy; a lost executor then re-reads the checkpoint instead of re-deriving
+the splits.
 """
 
 from __future__ import annotations
@@ -14,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendstream.session import cut_lineage
+
 
 def _order_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -30,7 +39,9 @@ def rank_within_key(
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order)
     ranged = df.repartitionByRange(parts, F.col(key), *cols).sortWithinPartitions(F.col(key), *cols)
-    tagged = ranged.withColumn("_split", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ranged.withColumn("_split", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    )
     # One row per (split, key): at most (#keys + #splits) rows in total.
     splits = tagged.groupBy("_split", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(key).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,3 +67,42 @@ def with_previous(
     )
     cond = F.col(key).eqNullSafe(F.col("_pk")) & (F.col(rank_col) == F.col("_pr"))
     return ranked.join(prev, cond, "left").drop("_pk", "_pr")
+
+
+def with_following(
+    ranked: DataFrame, key: str, rank_col: str, columns: list[str], prefix: str = "next_"
+) -> DataFrame:
+    """Add the ``columns`` of the row ranked just after each row of its key (nulls for the last)."""
+    nxt = ranked.select(
+        F.col(key).alias("_nk"),
+        (F.col(rank_col) - 1).alias("_nr"),
+        *[F.col(c).alias(prefix + c) for c in columns],
+    )
+    cond = F.col(key).eqNullSafe(F.col("_nk")) & (F.col(rank_col) == F.col("_nr"))
+    return ranked.join(nxt, cond, "left").drop("_nk", "_nr")
+
+
+def max_of_earlier(
+    df: DataFrame, key: str, order: list[Column | str], value: str, out_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the largest non-null ``value`` among earlier rows of the same key.
+
+    A running maximum is associative, so it is computed in parallel even when
+    a key (such as one topic partition) holds most of the data: rows are
+    range-partitioned on ``(key, order)``; each split computes the maximum
+    over its own earlier rows, and the maxima of whole earlier splits of the
+    same key (a table of one row per split and key) supply the rest.
+    """
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = _order_columns(order)
+    ranged = cut_lineage(df.repartitionByRange(parts, F.col(key), *cols).withColumn("_split", F.spark_partition_id()))
+    within = Window.partitionBy("_split", key).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(within))
+    splits = ranged.groupBy("_split", key).agg(F.max(value).alias("_split_max"))
+    earlier = Window.partitionBy(key).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    carry = splits.select(
+        F.col("_split").alias("_c_split"), F.col(key).alias("_c_key"), F.max("_split_max").over(earlier).alias("_carry")
+    )
+    joined = local.join(carry, (F.col("_split") == F.col("_c_split")) & F.col(key).eqNullSafe(F.col("_c_key")))
+    result = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(out_col, result).drop("_split", "_local", "_c_split", "_c_key", "_carry")
