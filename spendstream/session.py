@@ -45,13 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     every executor can reach (HDFS, S3, a shared mount). The setting is read,
     never invented: a cluster names it, tests set their own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
             "checkpoints and streaming state in the session configuration"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
