@@ -188,7 +188,7 @@ def quarantine_enriched(topic: DataFrame) -> DataFrame:
     return distinct_messages(rejected.select(*ENVELOPE_POSITION, "value", "reason"))
 
 
-def decode_sql_transactions(topic: DataFrame) -> DataFrame:
+def decode_sql_transactions(topic: DataFrame, distinct: bool = True) -> DataFrame:
     """Transaction messages typed by the SQL script's table schema.
 
     Only JSON objects are read (null values and broken JSON are skipped);
@@ -209,7 +209,7 @@ def decode_sql_transactions(topic: DataFrame) -> DataFrame:
         product_id.alias("product_id"),
         F.when(J.text_field_ok(_t("time")), J.field_text(v, "time")).alias("time"),
     )
-    return distinct_messages(rows)
+    return distinct_messages(rows) if distinct else rows
 
 
 # ---------------------------------------------------------------- encoding

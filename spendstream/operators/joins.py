@@ -68,6 +68,9 @@ def join_dimension(
         on = on & condition
     if fits_broadcast(dim, max_broadcast_rows):
         return facts.join(F.broadcast(dim), on, how)
+    if facts.isStreaming:
+        # A stream-static join: the static side is re-read each micro-batch.
+        return facts.join(dim, on, how)
 
     hot = hot_keys(facts, fact_key)
     if not hot:

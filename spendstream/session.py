@@ -8,7 +8,10 @@ a session created by a cluster launcher as well as on a local one.
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +29,42 @@ BROADCAST_ROWS_SETTING = "spendstream.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_SHIPPED_TO: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job needs; returns the same session."""
+    """Apply the settings every job needs and ship this package to the executors."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    The jobs that run Python on executors (the 32-bit fold) refer to
+    functions of this package, so workers must import it. The package is
+    zipped into the shared checkpoint folder when one is named, and added
+    with ``addPyFile``; a deployment that already ships the package (for
+    instance with ``--py-files``) is unaffected.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root or "://" in root and not root.startswith("file:"):
+        _SHIPPED_TO.add(sc.applicationId)
+        return
+    folder = Path(root.replace("file:", "", 1)) / f"pyfiles-{sc.applicationId}"
+    folder.mkdir(parents=True, exist_ok=True)
+    package_dir = Path(__file__).resolve().parent
+    archive = shutil.make_archive(str(folder / package_dir.name), "zip", package_dir.parent, package_dir.name)
+    sc.addPyFile(os.fspath(archive))
+    _SHIPPED_TO.add(sc.applicationId)
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 

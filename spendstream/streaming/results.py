@@ -1,0 +1,22 @@
+"""Reading back what the streaming jobs wrote."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every micro-batch's output under ``root`` as one table."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The output of the last micro-batch under ``root`` (for jobs that rewrite a full result)."""
+    versions = spark.read.parquet(root)
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == last).drop("batch")

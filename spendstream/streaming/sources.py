@@ -1,0 +1,41 @@
+"""Streaming inputs: a topic as a stream of envelopes and dimension folders as streams of rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendstream.schemas import PRODUCT_CSV, USER_CSV
+from spendstream.sources.dimension_files import stream_csv_folder
+from spendstream.sources.topics import stream_landed_topic
+
+# How often the dimension folders are polled for new files.
+DIMENSION_POLL = "5 seconds"
+
+USER_ROW_SCHEMA = "customer_id string, name string, mail string, file string, file_time timestamp, line int"
+PRODUCT_ROW_SCHEMA = (
+    "prod_id string, product string, category string, price float, file string, file_time timestamp, line int"
+)
+
+
+def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Envelopes from a landed topic folder, oldest file first."""
+    return stream_landed_topic(spark, folder, max_files_per_trigger)
+
+
+def csv_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines of newly arrived CSV files with file path, arrival time and split offset."""
+    return stream_csv_folder(spark, folder, max_files_per_trigger)
+
+
+def typed_rows_stream(lines: DataFrame, kind: str) -> DataFrame:
+    """CSV lines typed by position, without line numbers (a stream cannot number lines).
+
+    Used where only the key and fields matter, as in the inner-join
+    enrichment; line numbers are added per micro-batch elsewhere.
+    """
+    schema = USER_CSV if kind == "user" else PRODUCT_CSV
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.from_csv(F.col("text"), ddl, {"mode": "PERMISSIVE"})
+    rows = lines.where(F.col("text") != "").withColumn("_row", parsed)
+    return rows.select(*[F.col(f"_row.{f.name}").alias(f.name) for f in schema.fields], "file", "file_time")

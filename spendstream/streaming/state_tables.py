@@ -1,0 +1,44 @@
+"""Per-key state kept between micro-batches as versioned tables.
+
+A ``foreachBatch`` job that carries state writes the state it ends a batch
+with under that batch's id, next to the batch's output. Spark replays an
+unfinished batch with the same id and the same input after a restart, so the
+job reads the state version of the previous batch, recomputes, and
+overwrites both the output and the state of the replayed batch: nothing is
+lost, nothing is counted twice. Old versions can be removed once later
+batches have committed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def read_version(spark: SparkSession, root: str, batch_id: int, empty_schema: str) -> DataFrame:
+    """The state written by ``batch_id``, or an empty table before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], empty_schema)
+    try:
+        return spark.read.schema(empty_schema).parquet(version_path(root, batch_id))
+    except AnalysisException:
+        return spark.createDataFrame([], empty_schema)
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write (or rewrite, on a replay) the state or output of ``batch_id``; returns it re-read."""
+    path = version_path(root, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_all_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every batch's output, as one table."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
