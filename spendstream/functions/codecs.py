@@ -58,10 +58,16 @@ def _parsed(topic: DataFrame, fields: list[str]) -> DataFrame:
     staged = topic.select(*ENVELOPE_POSITION, "value", text.alias("_text")).withColumn(
         "_v", J.parse_object(F.col("_text"))
     )
+    # The task id is a non-deterministic marker: Catalyst does not push a
+    # filter through a projection holding one, so the accept/reject filter
+    # (which references it, see ``accepted``) reads the parsed value and
+    # field types computed here instead of inlining, and re-running, the
+    # parse once per reference.
     return staged.select(
         "*",
         J.is_object(F.col("_v")).alias("_is_object"),
         *[J.field_type(F.col("_v"), name).alias(f"_t_{name}") for name in fields],
+        F.spark_partition_id().alias("_task"),
     )
 
 
@@ -69,6 +75,16 @@ def _t(name: str) -> Column:
     return F.col(f"_t_{name}")
 
 
+def accepted(classified: DataFrame) -> DataFrame:
+    """Messages without a rejection reason."""
+    return classified.where(F.col("reason").isNull() & (F.col("_task") >= 0))
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """Messages with a rejection reason."""
+    return classified.where(F.col("reason").isNotNull() & (F.col("_task") >= 0))
+
+
 def classify_transactions(topic: DataFrame) -> DataFrame:
     """Every transaction message with its decoded fields and a ``reason``.
 
@@ -87,6 +103,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
     decoded = _parsed(topic, TRANSACTION_FIELDS).select(
         *ENVELOPE_POSITION,
         "value",
+        "_task",
         "_is_object",
         J.unknown_fields(F.col("_text"), TRANSACTION_FIELDS).alias("_unknown"),
         amount.alias("amount"),
@@ -107,7 +124,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
         ],
     )
     return decoded.select(
-        *ENVELOPE_POSITION, "value", reason.alias("reason"), "time", "id", "user_id", "product_id", "amount"
+        *ENVELOPE_POSITION, "value", "_task", reason.alias("reason"), "time", "id", "user_id", "product_id", "amount"
     )
 
 
@@ -116,16 +133,12 @@ DECODED_TRANSACTION_COLUMNS = ENVELOPE_POSITION + ["time", "id", "user_id", "pro
 
 def decode_transactions(topic: DataFrame) -> DataFrame:
     """Accepted transaction messages as typed rows, one per (partition, offset)."""
-    classified = classify_transactions(topic)
-    accepted = classified.where(F.col("reason").isNull()).select(*DECODED_TRANSACTION_COLUMNS)
-    return distinct_messages(accepted)
+    return distinct_messages(accepted(classify_transactions(topic)).select(*DECODED_TRANSACTION_COLUMNS))
 
 
 def quarantine_transactions(topic: DataFrame) -> DataFrame:
     """Rejected transaction messages with position, value and reason."""
-    classified = classify_transactions(topic)
-    rejected = classified.where(F.col("reason").isNotNull())
-    return distinct_messages(rejected.select(*ENVELOPE_POSITION, "value", "reason"))
+    return distinct_messages(rejected(classify_transactions(topic)).select(*ENVELOPE_POSITION, "value", "reason"))
 
 
 def classify_enriched(topic: DataFrame) -> DataFrame:
@@ -148,6 +161,7 @@ def classify_enriched(topic: DataFrame) -> DataFrame:
     decoded = _parsed(topic, ENRICHED_FIELDS).select(
         *ENVELOPE_POSITION,
         "value",
+        "_task",
         "_is_object",
         J.unknown_fields(F.col("_text"), ENRICHED_FIELDS).alias("_unknown"),
         ts.alias("ts"),
@@ -169,7 +183,7 @@ def classify_enriched(topic: DataFrame) -> DataFrame:
             ("bad_field", ~F.col("_fields_ok")),
         ],
     )
-    return decoded.select(*ENVELOPE_POSITION, "value", reason.alias("reason"), *ENRICHED_FIELDS)
+    return decoded.select(*ENVELOPE_POSITION, "value", "_task", reason.alias("reason"), *ENRICHED_FIELDS)
 
 
 DECODED_ENRICHED_COLUMNS = ENVELOPE_POSITION + ENRICHED_FIELDS
@@ -177,15 +191,11 @@ DECODED_ENRICHED_COLUMNS = ENVELOPE_POSITION + ENRICHED_FIELDS
 
 def decode_enriched(topic: DataFrame) -> DataFrame:
     """Accepted enriched messages as typed rows, one per (partition, offset)."""
-    classified = classify_enriched(topic)
-    accepted = classified.where(F.col("reason").isNull()).select(*DECODED_ENRICHED_COLUMNS)
-    return distinct_messages(accepted)
+    return distinct_messages(accepted(classify_enriched(topic)).select(*DECODED_ENRICHED_COLUMNS))
 
 
 def quarantine_enriched(topic: DataFrame) -> DataFrame:
-    classified = classify_enriched(topic)
-    rejected = classified.where(F.col("reason").isNotNull())
-    return distinct_messages(rejected.select(*ENVELOPE_POSITION, "value", "reason"))
+    return distinct_messages(rejected(classify_enriched(topic)).select(*ENVELOPE_POSITION, "value", "reason"))
 
 
 def decode_sql_transactions(topic: DataFrame, distinct: bool = True) -> DataFrame:
@@ -201,7 +211,7 @@ def decode_sql_transactions(topic: DataFrame, distinct: bool = True) -> DataFram
     user_id, _ = J.lenient_integer(v, _t("user_id"), "user_id", J.INT32_MIN, J.INT32_MAX)
     product_id, _ = J.lenient_integer(v, _t("product_id"), "product_id", J.INT32_MIN, J.INT32_MAX)
     amount, _ = J.lenient_integer(v, _t("amount"), "amount", J.INT64_MIN, J.INT64_MAX, as_type="bigint")
-    rows = _parsed(topic, TRANSACTION_FIELDS).where(F.col("_is_object")).select(
+    rows = _parsed(topic, TRANSACTION_FIELDS).where(F.col("_is_object") & (F.col("_task") >= 0)).select(
         *ENVELOPE_POSITION,
         F.when(J.text_field_ok(_t("id")), J.field_text(v, "id")).alias("id"),
         user_id.alias("user_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendstream.functions.codecs import (
     DECODED_TRANSACTION_COLUMNS,
+    accepted,
     classify_transactions,
     quarantine_transactions,
 )
@@ -96,13 +97,11 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase ids carried by two or more messages (re-deliveries)."""
-    classified = classify_transactions(transactions_topic(spark, tables_dir))
-    accepted = distinct_messages(
-        classified.where(F.col("reason").isNull() & F.col("id").isNotNull()).select(
-            "partition", "offset", "timestamp", "id", "value"
-        )
+    classified = accepted(classify_transactions(transactions_topic(spark, tables_dir)))
+    with_id = distinct_messages(
+        classified.where(F.col("id").isNotNull()).select("partition", "offset", "timestamp", "id", "value")
     )
-    grouped = accepted.groupBy("id").agg(
+    grouped = with_id.groupBy("id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("timestamp").alias("first_timestamp"),

@@ -26,9 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendstream.functions.codecs import (
     DECODED_ENRICHED_COLUMNS,
+    accepted,
     classify_enriched,
     classify_transactions,
     decode_sql_transactions,
+    rejected,
 )
 from spendstream.operators import enrich, loyalty
 from spendstream.plans.dimension_jobs import latest_per_key
@@ -48,14 +50,12 @@ def _trigger(writer, available_now: bool):
 
 def accepted_transaction_stream(envelopes: DataFrame) -> DataFrame:
     """Decoded purchases of a topic stream (rejected messages filtered out)."""
-    rows = classify_transactions(envelopes)
-    return rows.where(F.col("reason").isNull()).drop("value", "reason")
+    return accepted(classify_transactions(envelopes)).drop("value", "reason", "_task")
 
 
 def rejected_transaction_stream(envelopes: DataFrame) -> DataFrame:
     """Rejected purchase messages with position, value and reason, for a quarantine table."""
-    rows = classify_transactions(envelopes)
-    return rows.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "value", "reason")
+    return rejected(classify_transactions(envelopes)).select("partition", "offset", "timestamp", "value", "reason")
 
 
 def _sample(batch: DataFrame, rows: int) -> None:
@@ -182,8 +182,7 @@ def loyalty_batch(rows: DataFrame, batch_id: int, state_root: str, output: str)
 
 
 def accepted_enriched_stream(envelopes: DataFrame) -> DataFrame:
-    rows = classify_enriched(envelopes)
-    return rows.where(F.col("reason").isNull()).select(*DECODED_ENRICHED_COLUMNS)
+    return accepted(classify_enriched(envelopes)).select(*DECODED_ENRICHED_COLUMNS)
 
 
 def start_loyalty(
