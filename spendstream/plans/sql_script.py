@@ -24,8 +24,8 @@ from spendstream.plans.tables import (
     user_rows,
 )
 
-# The reference script's filter value names a user with no rows in the
-# landed tables; the busiest account is used instead.
+# The script's filter names one user id; by default the busiest account
+# (the shared guest checkout), which every day of data contains.
 DEFAULT_FILTER_USER = 1000
 
 SQL_TRANSACTION_COLUMNS = ["id", "user_id", "amount", "product_id", "time"]
