@@ -22,7 +22,7 @@ from spendstream.schemas import (
     TRANSACTION_FIELDS,
     TRANSACTION_TIME_FORMAT,
 )
-from spendstream.sources.topics import distinct_messages
+from spendstream.sources.topics import distinct_messages, spread_by_position
 
 # Required text layouts: milliseconds always present, literal T, UTC marker.
 TRANSACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
@@ -55,7 +55,7 @@ def _parsed(topic: DataFrame, fields: list[str]) -> DataFrame:
     code small.
     """
     text = _value_text(F.col("value"))
-    staged = topic.select(*ENVELOPE_POSITION, "value", text.alias("_text")).withColumn(
+    staged = spread_by_position(topic).select(*ENVELOPE_POSITION, "value", text.alias("_text")).withColumn(
         "_v", J.parse_object(F.col("_text"))
     )
     # The task id is a non-deterministic marker: Catalyst does not push a
