@@ -1,7 +1,7 @@
 """Graph algorithms as iterated joins and aggregations.
 
-Connected components propagate the smallest label across edges until no
-label changes; PageRank multiplies ranks along weighted edges until they
+Connected components rewire links towards each component's smallest node until
+nothing changes; PageRank multiplies ranks along weighted edges until they
 settle. Every iteration is a join plus a partial aggregation, and the state
 is written to the checkpoint folder each round so that lineage stays one
 iteration long and a lost executor costs one iteration.
@@ -14,44 +14,65 @@ from pyspark.sql import functions as F
 
 from spendstream.session import cut_lineage
 
-MAX_COMPONENT_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has columns ``a`` and ``b`` of one orderable type. Returns
-    ``node, label``. Each round every node takes the smallest label among
-    itself and its neighbours; the rounds needed grow with the graph's
-    diameter, and a round's cost with the number of edges.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type; null ends and
+    self-links are ignored. Returns ``node, label``. Alternates the two "star"
+    steps of Kiveris et al. (2014): each node hands its larger neighbours, then
+    its smaller ones, to the smallest node it knows. Paths shorten by a
+    constant factor each time, so long chains settle in a logarithmic number
+    of rounds, and the loop ends only when the edges no longer change.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
-    labels = cut_lineage(
-        links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    )
-    for _ in range(max_rounds):
-        offered = links.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_offer")), "b")
-        best = offered.groupBy(F.col("a").alias("node")).agg(F.min("_offer").alias("_best"))
-        updated = labels.join(best, "node").select("node", F.least("label", "_best").alias("label"))
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
+    links = cut_lineage(_ordered(edges.select("a", "b")))
+    seen = _fingerprint(links)
+    while True:
+        links = cut_lineage(_small_star(_large_star(links)))
+        now = _fingerprint(links)
+        if now == seen:
             break
-    return labels
+        seen = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(roots)
+
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Each link once, as ``a > b``."""
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy(F.col("a").alias("_node")).agg(F.least(F.min("b"), F.first("a")).alias("_least"))
+    moved = links.join(least, F.col("b") == F.col("_node")).select("a", F.col("_least").alias("b"))
+    return _ordered(moved)
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy(F.col("a").alias("_node")).agg(F.min("b").alias("_least"))
+    moved = links.join(least, F.col("a") == F.col("_node")).select(F.col("b").alias("a"), F.col("_least").alias("b"))
+    return _ordered(moved.unionAll(least.select(F.col("_node").alias("a"), F.col("_least").alias("b"))))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum of the links."""
+    digest = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 200
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """PageRank of an undirected weighted graph: ``r(p) = (1-d)/N + d * sum r(q) w(q,p) / W(q)``.
 
     ``edges`` has ``a, b, weight`` with one row per unordered pair. Returns
     ``node, rank``; ranks sum to 1. Iterates until no rank moves by more than
-    ``tolerance``.
+    ``tolerance``, which the damping guarantees: the total movement shrinks by
+    at least the factor ``damping`` each round.
     """
     both = edges.select("a", "b", "weight").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     out_weight = both.groupBy(F.col("a").alias("_q")).agg(F.sum("weight").alias("_W"))
@@ -66,7 +87,7 @@ def weighted_pagerank(
         return nodes.withColumn("rank", F.lit(0.0))
     ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
@@ -79,6 +100,6 @@ def weighted_pagerank(
             F.max(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
         ranks = updated
-        if delta is not None and delta <= tolerance:
+        if delta is None or delta <= tolerance:
             break
     return ranks

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import tempfile
 import uuid
 from pathlib import Path
 
@@ -44,23 +45,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    The jobs that run Python on executors (the 32-bit fold) refer to
-    functions of this package, so workers must import it. The package is
-    zipped into the shared checkpoint folder when one is named, and added
-    with ``addPyFile``; a deployment that already ships the package (for
-    instance with ``--py-files``) is unaffected.
+    Jobs that run Python on executors refer to functions of this package, so
+    workers must import it. The package is zipped on the machine that submits
+    the job and handed to ``addPyFile``, which serves it to every executor,
+    whatever file system the checkpoint folder is on.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED_TO:
         return
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root or "://" in root and not root.startswith("file:"):
-        _SHIPPED_TO.add(sc.applicationId)
-        return
-    folder = Path(root.replace("file:", "", 1)) / f"pyfiles-{sc.applicationId}"
-    folder.mkdir(parents=True, exist_ok=True)
     package_dir = Path(__file__).resolve().parent
-    archive = shutil.make_archive(str(folder / package_dir.name), "zip", package_dir.parent, package_dir.name)
+    staging = Path(tempfile.mkdtemp(prefix=f"{package_dir.name}-ship-"))
+    archive = shutil.make_archive(str(staging / package_dir.name), "zip", package_dir.parent, package_dir.name)
     sc.addPyFile(os.fspath(archive))
     _SHIPPED_TO.add(sc.applicationId)
 
