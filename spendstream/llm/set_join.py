@@ -16,10 +16,11 @@ segment. So documents are compared only if they share one:
   of its shingles: two sets then agree on a segment up to one shingle.
 * **Exact check.** Pairs that share a signature are compared shingle by shingle.
 
-Equal sets are one node, however many documents have them. Groups of more than
-``CROWD`` sets behind one signature are not paired off: a few members are
-compared with all others, and only sets that are still in different components
-after that go on, until none are left.
+Equal sets are one node, however many documents have them. The sets behind one
+signature are never paired off. Each is compared with its next ``NEIGHBOURS``;
+then, where that left a group in several components, its best linked members
+are compared with those of other components, more members each time, until the
+group is one component or every member has had its turn.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ from spendstream.session import cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# Most sets behind one signature that are compared pair by pair.
-CROWD = 8
+# How many of the following sets behind a signature each set is first compared with.
+NEIGHBOURS = 2
+# How many members of a group ask first, and how much that grows each time.
+ASKING, GROWTH = 4, 16
 # Shingles are counted in this many cells; the counts only order segments, so shared cells do no harm.
 COUNT_BITS = 18
 
+LOW = U64((1 << 48) - 1)
 _SHORT = U64(0xA5A5A5A5A5A5A5A5)
 
 
@@ -106,7 +110,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     least ``percent`` (50 or more) of their union. Returns, for each row,
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group.
     Null, empty and blank texts have no shingles and stand alone, as do rows
-    without an id. Sets are told apart by 64-bit hashes.
+    without an id. Sets are told apart by 64-bit hashes, the shingles of two sets
+    by 48 bits.
     """
     spark = prepare(documents.sparkSession)
     source, count = documents.select("doc_id", "text"), slices(spark)
@@ -115,22 +120,38 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     shared = spark.sparkContext.broadcast(counts)
 
     def sign(batch: pa.RecordBatch) -> Iterator[tuple]:
-        signed, owners, seen = [np.zeros(0, U64)], [np.zeros(0, np.int64)], set()
+        signed, owners, seen = [np.zeros(0, U64)], [], set()
         for _, shingles in shingle_sets(batch.column("text"), shingle_words):
             key = set_key(shingles)
             if len(shingles) and key not in seen:
                 seen.add(key)
                 signed.append(signatures(shingles, shared.value, percent))
-                owners.append(np.full(len(signed[-1]), key))
-        yield from by_slice(np.concatenate(signed), np.concatenate(owners), count=count)
+                owners.append(key)
+        owner = np.repeat(np.arange(len(owners)), [len(s) for s in signed[1:]])
+        for k, hashes, own in by_slice(np.concatenate(signed), owner, count=count):
+            # ``own`` rises, so each set is named once, with its number of signatures.
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            names = np.array(owners, dtype=np.int64)[own[first]]
+            yield k, _low_bytes(hashes), names, np.diff(np.append(first, len(own))).astype(np.uint16)
 
     groups_at = scratch_path(spark, "signature-groups")
-    gather(source, ["hashes", "owners"], sign, count).mapInArrow(_shared_signatures, "pairs binary, crowd long, member long").write.parquet(groups_at)
+    gather(source, ["hashes", "owners", "sizes"], sign, count).mapInArrow(_shared_signatures, "pairs binary, crowd long, member long").write.parquet(groups_at)
     groups = spark.read.parquet(groups_at)
     links = _find_links(source, groups, shingle_words, percent)
     return _label(sets, links)
 
 
+def _low_bytes(hashes: np.ndarray) -> np.ndarray:
+    """The low six bytes of each hash, enough to tell the hashes of a slice or a pair of sets apart."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _from_low_bytes(packed: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    whole[:, :6] = packed.reshape(-1, 6)
+    return whole.view(U64).ravel()
+
+
 def _summarise(source: DataFrame, shingle_words: int) -> DataFrame:
     """One row per document, ``doc_id, key, n_shingles``; and per task, rows of ``cells``: shingle counts."""
 
@@ -169,8 +190,9 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets behind one signature, packed; larger groups member by member, named by their signature."""
-    hashes, owners = joined(batches, "u8", "i8")
+    """Neighbouring sets behind one signature, packed as pairs; groups that these don't exhaust, member by member."""
+    packed, names, times = joined(batches, "u1", "i8", "u2")
+    hashes, owners = _from_low_bytes(packed), np.repeat(names, times)
     # The same set may come from several batches.
     order = np.lexsort((owners, hashes))
     hashes, owners = hashes[order], owners[order]
@@ -180,9 +202,9 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     places, firsts = repeated(hashes)
     sizes = np.diff(np.append(firsts, len(places)))
     members, groups = owners[places], hashes[places]
-    small, pairs = np.repeat(sizes <= CROWD, sizes), [np.zeros((0, 2), np.int64)]
-    for apart in range(1, CROWD):
-        left = np.flatnonzero((groups[:-apart] == groups[apart:]) & small[apart:])
+    small, pairs = np.repeat(sizes <= NEIGHBOURS + 1, sizes), [np.zeros((0, 2), np.int64)]
+    for apart in range(1, NEIGHBOURS + 1):
+        left = np.flatnonzero(groups[:-apart] == groups[apart:])
         pairs.append(np.column_stack([members[left], members[left + apart]]))
     found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
     names = ["pairs", "crowd", "member"]
@@ -208,7 +230,7 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
     crowds = cut_lineage(groups.where("crowd is not null").select("crowd", "member").withColumn("asked", F.lit(False)))
     shingles = _candidate_sets(source, pairs, crowds, shingle_words)
     links = cut_lineage(_verify(pairs, shingles, percent))
-    asking = 1
+    asking = ASKING
     while True:
         labels = connected_components(links)
         degree = links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count(F.lit(1)).alias("degree"))
@@ -229,7 +251,7 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
         else:
             links = cut_lineage(links.unionAll(_verify(pairs, shingles, percent)).distinct())
         crowds = known.select("crowd", "member", (F.col("asked") | F.col("asks")).alias("asked"))
-        asking *= 4
+        asking *= GROWTH
 
 
 def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int) -> DataFrame:
@@ -249,7 +271,7 @@ def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shin
             sets = {set_key(s): s for _, s in shingle_sets(batch.column("text"), shingle_words) if len(s)}
             keys = np.array(list(sets), dtype=np.int64)
             keys = keys[shared.value.may_hold(keys.astype(U64))]
-            blobs = [sets[k].tobytes() for k in keys.tolist()]
+            blobs = [_low_bytes(np.sort(sets[k] & LOW)).tobytes() for k in keys.tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(blobs, pa.binary())], names=["key", "shingles"])
 
     at = scratch_path(spark, "candidate-sets")
@@ -267,7 +289,7 @@ def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             good = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=U64) for s in (left, right))
+                x, y = (_from_low_bytes(np.frombuffer(s.as_buffer(), dtype=np.uint8)) for s in (left, right))
                 common = 0
                 if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                     place = np.minimum(np.searchsorted(x, y), len(x) - 1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spendstream.llm.batches import append_columns, prepare, without
 from spendstream.llm.exchange import build_filter, by_slice, filter_rows, gather, joined, repeated, slices
-from spendstream.llm.word_arrays import NOT_SPACE, Words, window_rows, windows, words_of
+from spendstream.llm.word_arrays import NOT_SPACE, U64, Words, mix, window_rows, windows, words_of
 
 WINDOW_WORDS = 35
 
@@ -94,21 +94,28 @@ def mark_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Data
                 yield k, hashes, places, names, sizes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Passages found in two places, packed by the slice that their document belongs to."""
         hashes, places, names, sizes = joined(batches, "u8", "i4", "i8", "i4")
         found = np.sort(repeated(hashes)[0])
-        owner = np.repeat(np.arange(len(names)), sizes)[found]
-        order = np.argsort(names[owner], kind="stable")
-        found, owner = found[order], names[owner][order]
-        first = np.flatnonzero(np.diff(owner, prepend=owner[:1] - 1)) if len(owner) else owner
-        parts = [x.tobytes() for x in np.split(places[found], first[1:])] if len(owner) else []
-        for start in range(0, len(parts), 2000):
+        owner = names[np.repeat(np.arange(len(names)), sizes)[found]]
+        rows = [(k, o.tobytes(), p.tobytes()) for k, _, o, p in by_slice(mix(owner.astype(U64)), owner, places[found], count=count)]
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.int32(), pa.binary(), pa.binary()])]
+        yield pa.RecordBatch.from_arrays(columns, names=["slice", "names", "places"])
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, places = joined(batches, "i8", "i4")
+        order = np.argsort(names, kind="stable")
+        names, places = names[order], places[order]
+        first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])[: len(names)])
+        ends = np.append(first[1:], len(names))
+        for start in range(0, len(first), 2000):
             own = slice(start, start + 2000)
-            yield pa.RecordBatch.from_arrays([pa.array(owner[first[own]]), pa.array(parts[own], pa.binary())], names=["doc_id", "repeats"])
+            packed = [places[i:j].tobytes() for i, j in zip(first[own], ends[own])]
+            yield pa.RecordBatch.from_arrays([pa.array(names[first[own]]), pa.array(packed, pa.binary())], names=["doc_id", "repeats"])
 
-    found = gather(source, ["hashes", "places", "names", "sizes"], extend, count).mapInArrow(compare, "doc_id long, repeats binary")
-    return found.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("repeats")), "").alias("_hex")).select(
-        "doc_id", F.unhex("_hex").alias("repeats")
-    )
+    passages = gather(source, ["hashes", "places", "names", "sizes"], extend, count)
+    found = passages.mapInArrow(compare, "slice int, names binary, places binary")
+    return found.repartitionById(count, found["slice"]).mapInArrow(collect, "doc_id long, repeats binary")
 
 
 def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
