@@ -89,10 +89,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+    """Write ``df`` to the shared checkpoint folder and read it back.
 
     Used before iterative or multi-pass steps so that a lost executor costs a
-    re-read of the checkpoint, not a recomputation from the raw topic.
+    re-read of the written table, not a recomputation from the raw topic. A
+    written table takes one pass, where ``checkpoint()`` computes rows twice,
+    and its size is known to the optimizer.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
