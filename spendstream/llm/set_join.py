@@ -17,10 +17,10 @@ segment. So documents are compared only if they share one:
 * **Exact check.** Pairs that share a signature are compared shingle by shingle.
 
 Equal sets are one node, however many documents have them. The sets behind one
-signature are never paired off. Each is compared with its next ``NEIGHBOURS``;
-then, where that left a group in several components, its best linked members
-are compared with those of other components, more members each time, until the
-group is one component or every member has had its turn.
+signature are never paired off. Those that share most signatures with others are
+compared with the rest first, as the original of many copies does. Where that
+leaves a group in several components, more members ask those of other
+components, until the group is one component or every member has had its turn.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ from spendstream.session import cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# How many of the following sets behind a signature each set is first compared with.
-NEIGHBOURS = 2
 # How many members of a group ask first, and how much that grows each time.
-ASKING, GROWTH = 4, 16
+ASKING, GROWTH = 2, 16
+# How many groups a set remembers, to tell whether two sets met in an earlier one.
+REMEMBERED = 8
 # Shingles are counted in this many cells; the counts only order segments, so shared cells do no harm.
 COUNT_BITS = 18
 
@@ -190,7 +190,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring sets behind one signature, packed as pairs; groups that these don't exhaust, member by member."""
+    """Pairs of sets behind one signature, packed; larger groups member by member, named by their signature."""
     packed, names, times = joined(batches, "u1", "i8", "u2")
     hashes, owners = _from_low_bytes(packed), np.repeat(names, times)
     # The same set may come from several batches.
@@ -202,11 +202,8 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     places, firsts = repeated(hashes)
     sizes = np.diff(np.append(firsts, len(places)))
     members, groups = owners[places], hashes[places]
-    small, pairs = np.repeat(sizes <= NEIGHBOURS + 1, sizes), [np.zeros((0, 2), np.int64)]
-    for apart in range(1, NEIGHBOURS + 1):
-        left = np.flatnonzero(groups[:-apart] == groups[apart:])
-        pairs.append(np.column_stack([members[left], members[left + apart]]))
-    found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+    small = np.repeat(sizes == 2, sizes)
+    found = np.unique(members[small].reshape(-1, 2), axis=0)
     names = ["pairs", "crowd", "member"]
     for start in range(0, len(found), 1 << 16):
         packed = found[start : start + (1 << 16)].tobytes()
@@ -227,33 +224,58 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
     pairs = groups.where("pairs is not null").select("pairs").mapInArrow(unpack, "a long, b long").distinct()
-    crowds = cut_lineage(groups.where("crowd is not null").select("crowd", "member").withColumn("asked", F.lit(False)))
+    crowds = groups.where("crowd is not null").select("crowd", "member")
+    members = cut_lineage(
+        crowds.groupBy("member").agg(
+            F.count(F.lit(1)).alias("weight"), F.slice(F.array_sort(F.collect_set("crowd")), 1, REMEMBERED).alias("met"), F.lit(False).alias("asked")
+        )
+    )
     shingles = _candidate_sets(source, pairs, crowds, shingle_words)
     links = cut_lineage(_verify(pairs, shingles, percent))
     asking = ASKING
     while True:
-        labels = connected_components(links)
-        degree = links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count(F.lit(1)).alias("degree"))
-        known = crowds.join(labels.select(F.col("node").alias("member"), "label"), "member", "left").join(degree, "member", "left")
-        known = known.withColumn("label", F.coalesce("label", "member"))
+        labels = connected_components(links).select(F.col("node").alias("member"), "label")
+        known = crowds.join(members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member")), "member")
         # Groups that have become one component need no more comparisons.
         mixed = known.groupBy("crowd").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("crowd")
-        known = known.join(mixed, "crowd", "left_semi")
-        # Those with most links so far are likeliest to link the rest.
-        turn = Window.partitionBy("crowd").orderBy("asked", F.desc_nulls_last("degree"), "member")
-        known = cut_lineage(known.withColumn("asks", ~F.col("asked") & (F.row_number().over(turn) <= asking)))
-        asks = known.where("asks").select("crowd", F.col("member").alias("a"), F.col("label").alias("_label"))
-        pairs = asks.join(known, "crowd").where("label != _label and not asked").select(F.least("a", "member").alias("a"), F.greatest("a", "member").alias("b"))
-        pairs = cut_lineage(pairs.distinct())
-        if not pairs.limit(1).count():
-            if not known.where("not asked and not asks").limit(1).count():
-                return links
-        else:
-            links = cut_lineage(links.unionAll(_verify(pairs, shingles, percent)).distinct())
-        crowds = known.select("crowd", "member", (F.col("asked") | F.col("asks")).alias("asked"))
+        crowds = cut_lineage(known.join(mixed, "crowd", "left_semi"))
+        askers = cut_lineage((_nominees(crowds) if asking == ASKING else _first_in_line(crowds, asking)).withColumn("asks", F.lit(True)))
+        if not askers.limit(1).count():
+            return links
+        crowds = crowds.join(askers, "member", "left").withColumn("asks", F.col("asks").isNotNull())
+        links = cut_lineage(links.unionAll(_verify(_questions(crowds), shingles, percent)))
+        members = cut_lineage(
+            members.join(askers, "member", "left").select("member", "weight", "met", (F.col("asked") | F.col("asks").isNotNull()).alias("asked"))
+        )
+        crowds = crowds.select("crowd", "member")
         asking *= GROWTH
 
 
+def _nominees(crowds: DataFrame) -> DataFrame:
+    """For each member, the one with most signatures in common with others among all it shares a group with.
+
+    Copies of one original name the original, so few sets ask.
+    """
+    own = F.struct("weight", "member")
+    best = crowds.groupBy("crowd").agg(F.max(F.when(~F.col("asked"), own)).alias("_best"))
+    named = crowds.select("crowd", F.col("member").alias("_by")).join(best, "crowd").groupBy("_by").agg(F.max("_best").alias("_best"))
+    return named.select(F.col("_best.member").alias("member")).dropna().distinct()
+
+
+def _first_in_line(crowds: DataFrame, asking: int) -> DataFrame:
+    """The next members of each group that haven't asked yet."""
+    turn = Window.partitionBy("crowd").orderBy("asked", F.desc("weight"), "member")
+    return crowds.withColumn("_turn", F.row_number().over(turn)).where(~F.col("asked") & (F.col("_turn") <= asking)).select("member").distinct()
+
+
+def _questions(crowds: DataFrame) -> DataFrame:
+    """Members that ask, with every member of another component they share a group with and haven't met."""
+    one = crowds.where("asks").select("crowd", F.col("member").alias("a"), F.col("label").alias("_label"), F.col("met").alias("_met"))
+    first_time = ~F.exists("_met", lambda group: (group < F.col("crowd")) & F.array_contains("met", group))
+    fresh = (F.col("label") != F.col("_label")) & ~F.col("asked") & (~F.col("asks") | (F.col("a") < F.col("member")))
+    return one.join(crowds, "crowd").where(fresh & first_time).select("a", F.col("member").alias("b")).distinct()
+
+
 def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int) -> DataFrame:
     """``key, shingles`` of every set that takes part in a comparison (and few others), once each."""
     spark = source.sparkSession
