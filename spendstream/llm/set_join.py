@@ -93,6 +93,8 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.nda
             rarest = np.minimum.reduceat(cost[order], first)
             found.append(whole[np.lexsort((whole, rarest))[: apart + 1]])
             continue
+        # A partner may have enough segments, so these count too.
+        found.append(whole)
         parts = most_apart(top, top, percent) // 2 + 1
         segment = ((shingles >> U64(16)) % U64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=U64)
