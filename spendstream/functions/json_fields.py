@@ -54,6 +54,16 @@ def text_field_ok(type_name: Column) -> Column:
     return is_absent_or_null(type_name) | (type_name == "STRING") | is_number(type_name)
 
 
+def integer_text(text: Column) -> Column:
+    """Text as a whole number, or null if it is none or has more than 38 digits.
+
+    White space around it, a sign, and any number of leading zeros are allowed.
+    """
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    digits = F.regexp_replace(trimmed, r"^([+-]?)0+(?=[0-9])", "$1")
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("decimal(38,0)"))
+
+
 def lenient_integer(
     variant: Column, t: Column, name: str, low: int, high: int, as_type: str = "int"
 ) -> tuple[Column, Column]:
@@ -67,12 +77,13 @@ def lenient_integer(
     """
     path = f"$.{name}"
     as_double = F.try_variant_get(variant, path, "double")
-    truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
-    text = F.trim(F.try_variant_get(variant, path, "string"))
+    exact = as_double.try_cast("decimal(38,9)")
+    truncated = F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact))
+    text = F.try_variant_get(variant, path, "string")
     whole = (
         F.when(t.rlike(_INTEGER_TYPE), F.try_variant_get(variant, path, "decimal(38,0)"))
         .when(is_number(t), truncated.cast("decimal(38,0)"))
-        .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]{1,30}$"), text.cast("decimal(38,0)"))
+        .when((t == "STRING") & text.isNotNull(), integer_text(text))
     )
     value = F.when(whole.between(low, high), whole.cast(as_type))
     ok = is_absent_or_null(t) | value.isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendstream.functions.json_fields import INT32_MAX, INT32_MIN
+from spendstream.functions.json_fields import INT32_MAX, INT32_MIN, integer_text
 
 
 def strip_space(text: Column) -> Column:
@@ -18,6 +18,5 @@ def decimal_int32(text: Column) -> Column:
 
     Null when empty, null, not an integer or outside the 32-bit range.
     """
-    trimmed = strip_space(text)
-    whole = F.when(trimmed.rlike(r"^[+-]?[0-9]{1,30}$"), trimmed.cast("decimal(38,0)"))
+    whole = integer_text(text)
     return F.when(whole.between(INT32_MIN, INT32_MAX), whole.cast("int"))

@@ -35,9 +35,9 @@ def count_strictly_worse(df: DataFrame, value: str, id_col: str, higher_is_bette
     Rows are ranked from worst to best over the whole table (range-split, so
     no single task sorts everything); the rows tied on a value share the
     rank of the first of them, and that rank minus one counts the strictly
-    worse rows.
+    worse rows. A null value is worse than any other.
     """
-    direction = F.col(value).asc_nulls_last() if higher_is_better else F.col(value).desc_nulls_last()
+    direction = F.col(value).asc_nulls_first() if higher_is_better else F.col(value).desc_nulls_first()
     keyed = df.withColumn("_all", F.lit(0))
     ranked = rank_within_key(keyed, "_all", [direction, F.col(id_col).asc()], "_rank")
     firsts = ranked.groupBy(F.col(value).alias("_tied")).agg(F.min("_rank").alias("_first_rank"))

@@ -38,11 +38,11 @@ def read_product_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Type text lines by position: empty fields become null, nothing is trimmed."""
+    """Type text lines by position: empty fields become null, nothing is trimmed, a doubled quote is one."""
     parsed = F.from_csv(
         F.col("text"),
         schema.simpleString()[len("struct<") : -1].replace(":", " "),
-        {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+        {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'},
     )
     fields = [F.col("_row")[f.name].alias(f.name) for f in schema.fields]
     return lines.where(F.col("text") != "").withColumn("_row", parsed).select(*fields, *FILE_PROVENANCE)

@@ -14,20 +14,16 @@ from spendstream.schemas import ENVELOPE_COLUMNS
 from spendstream.sources.dimension_files import number_lines, parse_csv_lines
 from spendstream.streaming.state_tables import write_version
 
-# Copies of a message (same partition and offset) carry the same append time;
-# copies landing further apart than this in append time are not recognised.
-COPY_HORIZON = "7 days"
-
 
 def land_topic(
     envelopes: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Append every message of a topic stream once to a Parquet table."""
-    once = (
-        envelopes.withWatermark("timestamp", COPY_HORIZON)
-        .dropDuplicates(["partition", "offset", "timestamp"])
-        .select(*ENVELOPE_COLUMNS)
-    )
+    """Append every message of a topic stream once to a Parquet table, however late it comes.
+
+    The query remembers each (partition, offset) it has landed, so a copy is
+    recognised at any distance; nothing is dropped for its age.
+    """
+    once = envelopes.dropDuplicates(["partition", "offset"]).select(*ENVELOPE_COLUMNS)
     writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start(table)

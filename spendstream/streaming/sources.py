@@ -36,6 +36,6 @@ def typed_rows_stream(lines: DataFrame, kind: str) -> DataFrame:
     """
     schema = USER_CSV if kind == "user" else PRODUCT_CSV
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(F.col("text"), ddl, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("text"), ddl, {"mode": "PERMISSIVE", "escape": '"'})
     rows = lines.where(F.col("text") != "").withColumn("_row", parsed)
     return rows.select(*[F.col(f"_row.{f.name}").alias(f.name) for f in schema.fields], "file", "file_time")
