@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstream.llm.batches import prepare, without
-from spendstream.operators.graphs import connected_components
 from spendstream.operators.ordered import rank_within_key
 from spendstream.session import cut_lineage
 
@@ -63,10 +62,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     # The lowest level first, then the latest source.
     replies = cut_lineage(traced.groupBy("conv_id", "turn").agg(F.min_by("source", F.struct("level", -F.col("source"))).alias("reply_to")))
 
-    node = lambda turn: F.struct(F.col("conv_id").alias("conv"), F.col(turn).alias("turn"))
-    threads = connected_components(replies.select(node("turn").alias("a"), node("reply_to").alias("b"))).select(
-        F.col("node.conv").alias("conv_id"), F.col("node.turn").alias("turn"), F.col("label.turn").alias("thread")
-    )
+    threads = _first_turns(replies)
     links = threads.join(replies, ["conv_id", "turn"], "left")
     own = F.array_join(F.transform(F.filter("_lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     cut = F.when(F.exists("_lines", lambda x: x["level"] > 0), F.trim(own)).otherwise(F.col("text"))
@@ -76,3 +72,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ordered = rank_within_key(keyed, "_thread", ["turn", F.xxhash64("text")], "position")
     position = F.when(F.col("thread").isNotNull(), F.col("position"))
     return ordered.withColumn("position", position).select(*rows.columns, *ADDED)
+
+
+def _first_turns(replies: DataFrame) -> DataFrame:
+    """``conv_id, turn, thread`` for all messages of threads: follow replies back to the first turn.
+
+    Each pass doubles the distance looked back, and leaves out messages that have arrived.
+    """
+    arrived = replies.select("conv_id", F.col("reply_to").alias("turn"), F.col("reply_to").alias("thread")).where("false")
+    moving = replies.select("conv_id", "turn", F.col("reply_to").alias("up"))
+    while moving.limit(1).count():
+        known = moving.unionAll(arrived).select("conv_id", F.col("turn").alias("up"), F.col("up").alias("_next"))
+        looked = cut_lineage(moving.join(known, ["conv_id", "up"], "left").select("conv_id", "turn", "up", "_next"))
+        arrived = arrived.unionAll(looked.where("_next is null").select("conv_id", "turn", "up"))
+        moving = looked.where("_next is not null").select("conv_id", "turn", F.col("_next").alias("up"))
+    return arrived
