@@ -2,10 +2,13 @@
 
 Pages hold points, or other pages, around a routing point, with the covering
 radius and each entry's distance to the routing point. A search takes the page
-with the nearest possible point first and stops when no page can improve the
+with the nearest possible point first and leaves out pages that can't improve the
 result; stored distances rule entries out before theirs are computed. Inner
 products become distances by one more coordinate, which gives all points the
 same length, so the nearest points have the highest products.
+
+Many queries search at once: a page is opened for all queries that it can still
+improve, and their products with its points are one matrix product.
 """
 
 from __future__ import annotations
@@ -55,32 +58,50 @@ class MetricTree:
         children = [self._build(g, centres[k]) for k, g in zip(used, groups)]
         return Page(np.linalg.norm(centres[used] - centre, axis=1), children=children, centres=centres[used], radii=radii)
 
-    def search(self, query: np.ndarray, k: int, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and products of the ``k`` highest, ties to the smaller id, without the id ``leave_out``."""
-        best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0)
-        if self.root is None:
-            return best_ids, best
-        point = np.append(query, 0.0)
-        reach = float(query @ query) + self.longest
-        limit = np.inf
-        queue = [(0.0, 0, self.root, float(np.linalg.norm(point - self.points[0])))]
+    def search(self, queries: np.ndarray, k: int, leave_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` highest products of each row of ``queries``, ties to the smaller id.
+
+        Query ``i`` never finds the id ``leave_out[i]``. Returns three arrays: row of
+        ``queries``, id and product.
+        """
+        who, rows, best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+        if self.root is None or not len(queries):
+            return who, self.ids[:0], best
+        points = np.column_stack([queries, np.zeros(len(queries))])
+        reach = np.einsum("ij,ij->i", queries, queries) + self.longest
+        limit, lowest = np.full(len(queries), np.inf), np.full(len(queries), -np.inf)
+        nearest = np.zeros(len(queries))
+        queue = [(0.0, 0, self.root, np.arange(len(queries)), np.linalg.norm(points - self.points[0], axis=1), nearest)]
         pushed = 1
-        while queue and queue[0][0] <= limit:
-            _, _, page, to_centre = heapq.heappop(queue)
-            apart = np.abs(page.to_centre - to_centre)
+        while queue:
+            _, _, page, asking, to_centre, nearest = heapq.heappop(queue)
+            hopeful = nearest <= limit[asking]
+            asking, to_centre = asking[hopeful], to_centre[hopeful]
+            if not len(asking):
+                continue
+            apart = np.abs(page.to_centre - to_centre[:, None])
             if page.rows is None:
-                for i in np.flatnonzero(apart - page.radii <= limit):
-                    distance = float(np.linalg.norm(point - page.centres[i]))
-                    nearest = max(0.0, distance - page.radii[i] - ROUNDING)
-                    if nearest <= limit:
-                        heapq.heappush(queue, (nearest, pushed, page.children[i], distance))
+                possible = apart - page.radii <= limit[asking, None]
+                for i in np.flatnonzero(possible.any(axis=0)):
+                    some = asking[possible[:, i]]
+                    distance = np.linalg.norm(points[some] - page.centres[i], axis=1)
+                    nearest = np.maximum(0.0, distance - page.radii[i] - ROUNDING)
+                    keep = nearest <= limit[some]
+                    if keep.any():
+                        heapq.heappush(queue, (nearest[keep].min(), pushed, page.children[i], some[keep], distance[keep], nearest[keep]))
                         pushed += 1
                 continue
-            rows = page.rows[apart <= limit]
-            rows = rows[self.ids[rows] != leave_out]
-            ids, products = np.concatenate([best_ids, self.ids[rows]]), np.concatenate([best, self.vectors[rows] @ query])
-            top = np.lexsort((ids, -products))[:k]
-            best_ids, best = ids[top], products[top]
-            if len(best) == k:
-                limit = np.sqrt(max(0.0, reach - 2 * best[-1])) + ROUNDING
-        return best_ids, best
+            found = page.rows[(apart <= limit[asking, None]).any(axis=0)]
+            products = queries[asking] @ self.vectors[found].T
+            query, place = np.nonzero((products >= lowest[asking, None]) & (self.ids[found] != leave_out[asking, None]))
+            who, rows = np.concatenate([who, asking[query]]), np.concatenate([rows, found[place]])
+            best = np.concatenate([best, products[query, place]])
+            # Rows are in the order of their ids.
+            order = np.lexsort((rows, -best, who))
+            rank = np.arange(len(order)) - np.searchsorted(who[order], who[order])
+            order, rank = order[rank < k], rank[rank < k]
+            who, rows, best = who[order], rows[order], best[order]
+            full = who[rank == k - 1]
+            lowest[full] = best[rank == k - 1]
+            limit[full] = np.sqrt(np.maximum(0.0, reach[full] - 2 * lowest[full])) + ROUNDING
+        return who, self.ids[rows], best

@@ -48,12 +48,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             for row in batch.to_pylist():
                 if last != (row["width"], row["shard"]):
                     last, tree = (row["width"], row["shard"]), MetricTree(*_unpack(row["ids"], row["rows"], row["width"]))
-                answers = [(q, *tree.search(v, k, q)) for q, v in zip(*_unpack(row["query_ids"], row["query_rows"], row["width"]))]
-                columns = [
-                    np.repeat([a[0] for a in answers], [len(a[1]) for a in answers]).astype(np.int64),
-                    np.concatenate([a[1] for a in answers]).astype(np.int64),
-                    np.concatenate([a[2] for a in answers]).astype(np.int64),
-                ]
+                names, queries = _unpack(row["query_ids"], row["query_rows"], row["width"])
+                who, ids, products = tree.search(queries, k, names)
+                columns = [names[who], ids, products.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
