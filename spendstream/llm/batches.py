@@ -7,6 +7,7 @@ rows, and an operator's working memory follows the batch, not the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,6 +30,23 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, after which the Python worker gives its freed memory back to the system.
+
+    Spark keeps workers for later tasks. What an idle one holds on to would be
+    missing in the executor.
+    """
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without columns that an operator is about to add (names compare as Spark compares them)."""
     taken = {n.lower() for n in names}
@@ -55,4 +73,4 @@ def append_columns(
             own = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*own, *compute(batch)], names=names)
 
-    return df.mapInArrow(run, T.StructType([*kept, *fields]))
+    return df.mapInArrow(tidy(run), T.StructType([*kept, *fields]))

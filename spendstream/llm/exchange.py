@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spendstream.llm.batches import prepare
+from spendstream.llm.batches import prepare, tidy
 
 U64 = np.uint64
 # A filter takes this many bits whatever the size of the corpus; a fuller one only lets more through.
@@ -48,7 +48,7 @@ def gather(df: DataFrame, columns: list[str], emit: Callable[[pa.RecordBatch], I
             kinds = [pa.int32(), *[pa.binary()] * len(columns)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=names)
 
-    packed = df.mapInArrow(run, ", ".join(["slice int", *(f"`{c}` binary" for c in columns)]))
+    packed = df.mapInArrow(tidy(run), ", ".join(["slice int", *(f"`{c}` binary" for c in columns)]))
     return packed.repartitionById(count, packed["slice"])
 
 
@@ -114,6 +114,6 @@ def build_filter(contributions: DataFrame) -> HashFilter:
 
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     width = len(bits) // FILTER_SLICES
-    for row in contributions.mapInArrow(merge, "slice int, bits binary").collect():
+    for row in contributions.mapInArrow(tidy(merge), "slice int, bits binary").collect():
         bits[row.slice * width : (row.slice + 1) * width] = np.frombuffer(row.bits, dtype=np.uint8)
     return HashFilter(bits)

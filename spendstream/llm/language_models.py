@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstream.llm.batches import append_columns, prepare
+from spendstream.llm.batches import append_columns, prepare, tidy
 from spendstream.llm.word_arrays import text_bytes
 
 ORDER = 4
@@ -88,7 +88,7 @@ def train_models(documents: DataFrame, target: DataFrame) -> LossDifferences:
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times), pa.array(in_target)], names=["gram", "n", "n_target"])
 
     texts = marked.select("text", F.col("_wanted").isNotNull().alias("target"))
-    counts = texts.mapInArrow(count, "gram int, n long, n_target long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    counts = texts.mapInArrow(tidy(count), "gram int, n long, n_target long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
     rows = counts.toArrow()
     grams = rows["gram"].to_numpy()
     order = np.argsort(grams)

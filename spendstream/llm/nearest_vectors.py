@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendstream.llm.batches import prepare
+from spendstream.llm.batches import prepare, tidy
 from spendstream.llm.metric_tree import MetricTree
 
 SHARD_VECTORS = 16384
@@ -55,7 +55,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = found.repartition(tasks, "width", "shard", "block")
-    near = spread.mapInArrow(search, "query_id long, vec_id long, score long")
+    near = spread.mapInArrow(tidy(search), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendstream.llm.batches import prepare
+from spendstream.llm.batches import prepare, tidy
 from spendstream.llm.exchange import HashFilter, build_filter, by_slice, filter_rows, gather, joined, repeated, slices
 from spendstream.llm.word_arrays import NOT_SPACE, U64, mix, windows, words_of
 from spendstream.operators.graphs import connected_components
@@ -137,7 +137,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
             yield k, _low_bytes(hashes), names, np.diff(np.append(first, len(own))).astype(np.uint16)
 
     groups_at = scratch_path(spark, "signature-groups")
-    gather(source, ["hashes", "owners", "sizes"], sign, count).mapInArrow(_shared_signatures, "pairs binary, crowd long, member long").write.parquet(groups_at)
+    gather(source, ["hashes", "owners", "sizes"], sign, count).mapInArrow(tidy(_shared_signatures), "pairs binary, crowd long, member long").write.parquet(groups_at)
     groups = spark.read.parquet(groups_at)
     links = _find_links(source, groups, shingle_words, percent)
     return _label(sets, links)
@@ -175,7 +175,7 @@ def _summarise(source: DataFrame, shingle_words: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
     at = scratch_path(source.sparkSession, "shingle-sets")
-    source.mapInArrow(run, "doc_id long, key long, n_shingles long, slice int, cells binary").write.parquet(at)
+    source.mapInArrow(tidy(run), "doc_id long, key long, n_shingles long, slice int, cells binary").write.parquet(at)
     return source.sparkSession.read.parquet(at)
 
 
@@ -225,7 +225,7 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
                 both = np.frombuffer(packed, dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
-    pairs = groups.where("pairs is not null").select("pairs").mapInArrow(unpack, "a long, b long").distinct()
+    pairs = groups.where("pairs is not null").select("pairs").mapInArrow(tidy(unpack), "a long, b long").distinct()
     crowds = groups.where("crowd is not null").select("crowd", "member")
     members = cut_lineage(
         crowds.groupBy("member").agg(
@@ -299,7 +299,7 @@ def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shin
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(blobs, pa.binary())], names=["key", "shingles"])
 
     at = scratch_path(spark, "candidate-sets")
-    source.select("text").mapInArrow(pick, "key long, shingles binary").dropDuplicates(["key"]).write.parquet(at)
+    source.select("text").mapInArrow(tidy(pick), "key long, shingles binary").dropDuplicates(["key"]).write.parquet(at)
     return spark.read.parquet(at)
 
 
@@ -322,7 +322,7 @@ def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
             mask = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(mask), batch.column("b").filter(mask)], names=["a", "b"])
 
-    return sides.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return sides.select("a", "b", "left", "right").mapInArrow(tidy(compare), "a long, b long")
 
 
 def _label(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstream.llm.batches import append_columns, prepare, without
+from spendstream.llm.batches import append_columns, prepare, tidy, without
 from spendstream.llm.exchange import build_filter, by_slice, filter_rows, gather, joined, repeated, slices
 from spendstream.llm.word_arrays import NOT_SPACE, U64, Words, mix, window_rows, windows, words_of
 
@@ -71,7 +71,7 @@ def mark_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Data
         for k, bits in filter_rows(hashes[places[firsts]]):
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([bits.tobytes()], pa.binary())], names=["slice", "bits"])
 
-    twice = gather(source, ["hashes"], probe, count).mapInArrow(shared, "slice int, bits binary")
+    twice = gather(source, ["hashes"], probe, count).mapInArrow(tidy(shared), "slice int, bits binary")
     anchors = spark.sparkContext.broadcast(build_filter(twice.repartitionById(count, twice["slice"])))
 
     def extend(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -114,8 +114,8 @@ def mark_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(names[first[own]]), pa.array(packed, pa.binary())], names=["doc_id", "repeats"])
 
     passages = gather(source, ["hashes", "places", "names", "sizes"], extend, count)
-    found = passages.mapInArrow(compare, "slice int, names binary, places binary")
-    return found.repartitionById(count, found["slice"]).mapInArrow(collect, "doc_id long, repeats binary")
+    found = passages.mapInArrow(tidy(compare), "slice int, names binary, places binary")
+    return found.repartitionById(count, found["slice"]).mapInArrow(tidy(collect), "doc_id long, repeats binary")
 
 
 def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
