@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendstream.functions import json_fields as J
 from spendstream.schemas import (
+    ENVELOPE_COLUMNS,
     ENRICHED_FIELDS,
     ENRICHED_TEXT_FIELDS,
     ENRICHED_TIME_FORMAT,
@@ -22,7 +23,7 @@ from spendstream.schemas import (
     TRANSACTION_FIELDS,
     TRANSACTION_TIME_FORMAT,
 )
-from spendstream.sources.topics import distinct_messages, spread_by_position
+from spendstream.sources.topics import distinct_messages
 
 # Required text layouts: milliseconds always present, literal T, UTC marker.
 TRANSACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
@@ -32,6 +33,7 @@ ENRICHED_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.
 REASONS = ["null_value", "bad_json", "unknown_field", "bad_amount", "bad_time", "bad_field"]
 
 ENVELOPE_POSITION = ["partition", "offset", "timestamp"]
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value", "reason"]
 
 
 def _value_text(value: Column) -> Column:
@@ -55,9 +57,8 @@ def _parsed(topic: DataFrame, fields: list[str]) -> DataFrame:
     code small.
     """
     text = _value_text(F.col("value"))
-    staged = spread_by_position(topic).select(*ENVELOPE_POSITION, "value", text.alias("_text")).withColumn(
-        "_v", J.parse_object(F.col("_text"))
-    )
+    staged = topic.select(*ENVELOPE_COLUMNS, text.alias("_text")).withColumn("_all", J.parse_with_length(F.col("_text")))
+    staged = staged.withColumn("_v", J.only_value(F.col("_all"), F.col("_text"))).drop("_all")
     # The task id is a non-deterministic marker: Catalyst does not push a
     # filter through a projection holding one, so the accept/reject filter
     # (which references it, see ``accepted``) reads the parsed value and
@@ -75,6 +76,10 @@ def _t(name: str) -> Column:
     return F.col(f"_t_{name}")
 
 
+def _field_text(name: str) -> Column:
+    return J.field_text(F.col("_v"), _t(name), name, F.col("_text"))
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """Messages without a rejection reason."""
     return classified.where(F.col("reason").isNull() & (F.col("_task") >= 0))
@@ -101,8 +106,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
     for name in ("id", "user_id", "product_id"):
         ids_ok = ids_ok & J.text_field_ok(_t(name))
     decoded = _parsed(topic, TRANSACTION_FIELDS).select(
-        *ENVELOPE_POSITION,
-        "value",
+        *ENVELOPE_COLUMNS,
         "_task",
         "_is_object",
         J.unknown_fields(F.col("_text"), TRANSACTION_FIELDS).alias("_unknown"),
@@ -111,7 +115,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
         time.alias("time"),
         time_ok.alias("_time_ok"),
         ids_ok.alias("_ids_ok"),
-        *[J.field_text(v, name).alias(name) for name in ("id", "user_id", "product_id")],
+        *[_field_text(name).alias(name) for name in ("id", "user_id", "product_id")],
     )
     reason = _first_reason(
         F.col("value").isNull(),
@@ -124,7 +128,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
         ],
     )
     return decoded.select(
-        *ENVELOPE_POSITION, "value", "_task", reason.alias("reason"), "time", "id", "user_id", "product_id", "amount"
+        *ENVELOPE_COLUMNS, "_task", reason.alias("reason"), "time", "id", "user_id", "product_id", "amount"
     )
 
 
@@ -138,7 +142,7 @@ def decode_transactions(topic: DataFrame) -> DataFrame:
 
 def quarantine_transactions(topic: DataFrame) -> DataFrame:
     """Rejected transaction messages with position, value and reason."""
-    return distinct_messages(rejected(classify_transactions(topic)).select(*ENVELOPE_POSITION, "value", "reason"))
+    return distinct_messages(rejected(classify_transactions(topic)).select(*QUARANTINE_COLUMNS))
 
 
 def classify_enriched(topic: DataFrame) -> DataFrame:
@@ -159,14 +163,13 @@ def classify_enriched(topic: DataFrame) -> DataFrame:
     for name in ENRICHED_TEXT_FIELDS:
         texts_ok = texts_ok & J.text_field_ok(_t(name))
     decoded = _parsed(topic, ENRICHED_FIELDS).select(
-        *ENVELOPE_POSITION,
-        "value",
+        *ENVELOPE_COLUMNS,
         "_task",
         "_is_object",
         J.unknown_fields(F.col("_text"), ENRICHED_FIELDS).alias("_unknown"),
         ts.alias("ts"),
         ts_ok.alias("_ts_ok"),
-        *[J.field_text(v, name).alias(name) for name in ENRICHED_TEXT_FIELDS],
+        *[_field_text(name).alias(name) for name in ENRICHED_TEXT_FIELDS],
         amount.alias("amount"),
         amount_ok.alias("_amount_ok"),
         unit_price.alias("unitPrice"),
@@ -183,7 +186,7 @@ def classify_enriched(topic: DataFrame) -> DataFrame:
             ("bad_field", ~F.col("_fields_ok")),
         ],
     )
-    return decoded.select(*ENVELOPE_POSITION, "value", "_task", reason.alias("reason"), *ENRICHED_FIELDS)
+    return decoded.select(*ENVELOPE_COLUMNS, "_task", reason.alias("reason"), *ENRICHED_FIELDS)
 
 
 DECODED_ENRICHED_COLUMNS = ENVELOPE_POSITION + ENRICHED_FIELDS
@@ -195,7 +198,7 @@ def decode_enriched(topic: DataFrame) -> DataFrame:
 
 
 def quarantine_enriched(topic: DataFrame) -> DataFrame:
-    return distinct_messages(rejected(classify_enriched(topic)).select(*ENVELOPE_POSITION, "value", "reason"))
+    return distinct_messages(rejected(classify_enriched(topic)).select(*QUARANTINE_COLUMNS))
 
 
 def decode_sql_transactions(topic: DataFrame, distinct: bool = True) -> DataFrame:
@@ -213,11 +216,11 @@ def decode_sql_transactions(topic: DataFrame, distinct: bool = True) -> DataFram
     amount, _ = J.lenient_integer(v, _t("amount"), "amount", J.INT64_MIN, J.INT64_MAX, as_type="bigint")
     rows = _parsed(topic, TRANSACTION_FIELDS).where(F.col("_is_object") & (F.col("_task") >= 0)).select(
         *ENVELOPE_POSITION,
-        F.when(J.text_field_ok(_t("id")), J.field_text(v, "id")).alias("id"),
+        F.when(J.text_field_ok(_t("id")), _field_text("id")).alias("id"),
         user_id.alias("user_id"),
         amount.alias("amount"),
         product_id.alias("product_id"),
-        F.when(J.text_field_ok(_t("time")), J.field_text(v, "time")).alias("time"),
+        F.when(J.text_field_ok(_t("time")), _field_text("time")).alias("time"),
     )
     return distinct_messages(rows) if distinct else rows
 

@@ -21,9 +21,22 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def parse_object(value_text: Column) -> Column:
-    """The message as a VARIANT, or null when the text is not valid JSON."""
-    return F.try_parse_json(value_text)
+def parse_with_length(value_text: Column) -> Column:
+    """An array of the message and the length of its text as a VARIANT, or null when it is not valid JSON.
+
+    The parser stops after the first value, so text behind a message would go
+    unnoticed. Here it shows: the length is then missing or not the second element.
+    """
+    length = F.length(value_text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), value_text, F.lit(","), length, F.lit("]")))
+
+
+def only_value(parsed: Column, value_text: Column) -> Column:
+    """The message in the result of :func:`parse_with_length`, or null if other text followed it."""
+    alone = (F.try_variant_get(parsed, "$[1]", "int") == F.length(value_text)) & F.try_variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -44,9 +57,18 @@ def is_number(type_name: Column) -> Column:
     return type_name.rlike(_NUMBER_TYPE)
 
 
-def field_text(variant: Column, name: str) -> Column:
-    """A string field's text, or a number's text; null for anything else."""
-    return F.try_variant_get(variant, f"$.{name}", "string")
+def field_text(variant: Column, t: Column, name: str, value_text: Column) -> Column:
+    """A string field's text, or a number as the message writes it; null for anything else.
+
+    A VARIANT keeps a number's value, not its digits (``7.50``, or more than 38 of
+    them), so these come from the message's text. A quote inside a string is
+    escaped there, so the pattern finds names of fields only.
+    """
+    path = f"$.{name}"
+    written = F.regexp_extract(value_text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == F.try_variant_get(variant, path, "double")
+    text = F.try_variant_get(variant, path, "string")
+    return F.when(is_number(t) & (t != "BIGINT") & same, written).otherwise(text)
 
 
 def text_field_ok(type_name: Column) -> Column:

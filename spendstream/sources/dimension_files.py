@@ -29,6 +29,12 @@ def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return spark.read.parquet(path).select(*columns).dropDuplicates(["file", "line"])
 
 
+def stream_feed_table(spark: SparkSession, path: str) -> DataFrame:
+    """A landed feed table as a stream, one row per distinct (file, line)."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("recursiveFileLookup", "true")
+    return reader.parquet(path).dropDuplicates(["file", "line"])
+
+
 def read_user_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_feed_table(spark, path, USER_FEED_COLUMNS)
 

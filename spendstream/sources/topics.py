@@ -19,8 +19,8 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landed_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of landed topic files read as a stream, each file once."""
-    reader = spark.readStream.schema(ENVELOPE)
+    """A landed topic (a folder or one file) read as a stream, each file once."""
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).select(*ENVELOPE_COLUMNS)
@@ -68,20 +68,6 @@ def read_kafka_topic(spark: SparkSession, options: dict[str, str], streaming: bo
     return reader.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS)
 
 
-def spread_by_position(topic: DataFrame) -> DataFrame:
-    """Hash-partition envelopes by (partition, offset) before decoding.
-
-    Decoding is CPU-bound; this spreads it over every task whatever the file
-    layout (a landed file with one row group is read by one task). The
-    partitioning also satisfies the later one-row-per-message step, so the
-    total number of shuffles does not change.
-    """
-    if topic.isStreaming:
-        return topic
-    parts = int(topic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return topic.repartition(parts, "partition", "offset")
-
-
 def distinct_messages(topic: DataFrame) -> DataFrame:
     """One row per (partition, offset).
 

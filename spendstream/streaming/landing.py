@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendstream.schemas import ENVELOPE_COLUMNS
 from spendstream.sources.dimension_files import number_lines, parse_csv_lines
-from spendstream.streaming.state_tables import write_version
 
 
 def land_topic(
@@ -35,13 +34,12 @@ def land_dimension_files(
     """Type and number the lines of each newly arrived CSV file and append them to a table.
 
     Numbering needs whole files, which a file-source micro-batch always
-    holds, so it runs per batch; the batch id names the output so a replay
-    overwrites instead of duplicating.
+    holds, so it runs per batch. If a crash interrupts a write, the restart writes
+    that batch again; ``read_user_feed`` and ``read_product_feed`` drop the copies.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_csv_lines(number_lines(batch), schema)
-        write_version(rows, table, batch_id)
+        parse_csv_lines(number_lines(batch), schema).write.mode("append").parquet(table)
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")

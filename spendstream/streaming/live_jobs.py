@@ -1,234 +1,121 @@
 """The enrichment, loyalty and SQL jobs as restartable Structured Streaming queries.
 
-* ``start_enrich_join``: three streams inner-joined by Spark's symmetric hash
-  join. Every transaction and dimension row is kept as join state, so a
-  dimension file arriving late still matches earlier purchases and a new
-  version of a key adds rows for all earlier purchases.
-* ``start_enrich_lookup``: one query over the union of the three streams.
-  Each micro-batch looks its purchases up in the latest user and product rows
-  seen so far (the state: one row per key) plus the batch's own dimension
-  rows that arrived at or before each purchase, then advances the state.
-* ``start_loyalty``: one running 32-bit sum per user as state; every
-  qualifying message emits its tier row.
-* ``start_count_by_user`` and ``start_left_join_enrich``: the SQL script's
-  count (a streaming aggregation) and enrichment (stream-static joins).
-
-Outputs and state are written per batch id, so a replayed batch overwrites
-rather than duplicates, and every query keeps its offsets and files read in
-its checkpoint.
+Each job takes decoded rows as a stream. The decoders of
+``spendstream.functions.codecs`` work on streams as they do on tables; there,
+``distinct`` makes Spark remember each message's position, so a landed file
+that holds a message twice counts it once. Kafka delivers each offset once and
+needs no such memory.
+
+* ``enrich_join``: purchases, users and products joined as three streams. Spark
+  keeps all of them as join state, so a file that arrives late still matches
+  earlier purchases.
+* ``start_enrich_lookup``: purchases as a stream. Each micro-batch reads the
+  dimension rows anew, after its purchases were read, and takes those in force
+  when each purchase arrived. A newer row never hides the one a purchase needs.
+* ``operators.loyalty.loyalty_levels_stream``: one running sum per user in
+  Spark's state store.
+* ``start_count_by_user``: a streaming aggregation.
+
+``append_rows`` writes a stream to a table exactly once, whether it holds rows,
+encoded messages or a quarantine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from spendstream.functions.codecs import (
-    DECODED_ENRICHED_COLUMNS,
-    accepted,
-    classify_enriched,
-    classify_transactions,
-    decode_sql_transactions,
-    rejected,
-)
-from spendstream.operators import enrich, loyalty
-from spendstream.plans.dimension_jobs import latest_per_key
-from spendstream.schemas import PRODUCT_CSV, USER_CSV
-from spendstream.sources.dimension_files import number_lines, parse_csv_lines
-from spendstream.streaming.sources import PRODUCT_ROW_SCHEMA, USER_ROW_SCHEMA, typed_rows_stream
-from spendstream.streaming.state_tables import read_version, write_version
-
-CONSOLE_SAMPLE_ROWS = 20
-LOYALTY_STATE_SCHEMA = "user_id string, sum float"
-LOYALTY_OUTPUT_SCHEMA = "partition int, offset bigint, timestamp timestamp, user_id string, sum float, level string"
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendstream.functions.codecs import encode_enriched
+from spendstream.operators import enrich
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+POLL = "5 seconds"
+CONSOLE_SAMPLE_ROWS = 20
+SOURCE_POSITION = {c: f"source_{c}" for c in ("partition", "offset", "timestamp")}
 
 
-def accepted_transaction_stream(envelopes: DataFrame) -> DataFrame:
-    """Decoded purchases of a topic stream (rejected messages filtered out)."""
-    return accepted(classify_transactions(envelopes)).drop("value", "reason", "_task")
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": POLL}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def rejected_transaction_stream(envelopes: DataFrame) -> DataFrame:
-    """Rejected purchase messages with position, value and reason, for a quarantine table."""
-    return rejected(classify_transactions(envelopes)).select("partition", "offset", "timestamp", "value", "reason")
+def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append a stream to a Parquet table; a restart neither loses nor repeats a row."""
+    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, available_now)
 
 
-def _sample(batch: DataFrame, rows: int) -> None:
-    if rows > 0:
-        batch.limit(rows).show(rows, truncate=False)
+def publish_to_kafka(messages: DataFrame, options: dict[str, str], checkpoint: str) -> StreamingQuery:
+    """Send encoded messages to the Kafka topic that each names; a restart may send the last batch again."""
+    return _start(messages.writeStream.format("kafka").options(**options), checkpoint, False)
 
 
-# ------------------------------------------------------------ inner join
+def show_sample(rows: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Print the first rows of each micro-batch."""
+    console = rows.writeStream.format("console").option("numRows", CONSOLE_SAMPLE_ROWS).option("truncate", False)
+    return _start(console, checkpoint, available_now)
 
 
-def enrich_join_stream(envelopes: DataFrame, user_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """The inner-join enrichment as one streaming DataFrame (append mode)."""
-    tx = accepted_transaction_stream(envelopes)
-    users = typed_rows_stream(user_lines, "user").select("customer_id", "name", "mail")
-    products = typed_rows_stream(product_lines, "product").select("prod_id", "product", "category", "price")
-    joined = tx.join(users, F.col("user_id") == F.col("customer_id")).join(
-        products, F.col("product_id") == F.col("prod_id")
+def enrich_join(transactions: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """The inner-join enrichment of three streams, with each purchase's position and arrival time."""
+    joined = transactions.join(users.select("customer_id", "name", "mail"), F.col("user_id") == F.col("customer_id")).join(
+        products.select("prod_id", "product", "category", "price"), F.col("product_id") == F.col("prod_id")
     )
     return enrich.project_enriched(joined, keep=["partition", "offset", "timestamp"])
 
 
-def start_enrich_join(
-    envelopes: DataFrame,
-    user_lines: DataFrame,
-    product_lines: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = False,
-    sample_rows: int = CONSOLE_SAMPLE_ROWS,
-) -> StreamingQuery:
-    """Run the inner-join enrichment, writing enriched rows and showing a bounded sample per batch."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        written = write_version(batch, output, batch_id)
-        _sample(written, sample_rows)
-
-    stream = enrich_join_stream(envelopes, user_lines, product_lines)
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
-
-
-# -------------------------------------------------------- latest lookup
-
-
-def _tagged_union(envelopes: DataFrame, user_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """The three inputs as one stream of tagged rows, so one query sees them in step."""
-    tx = accepted_transaction_stream(envelopes).select(
-        F.lit("t").alias("kind"),
-        F.struct("partition", "offset", "timestamp", "time", "id", "user_id", "product_id", "amount").alias("tx"),
-        F.lit(None).cast("struct<text:string,file:string,file_time:timestamp,_block:bigint>").alias("line"),
-    )
-
-    def lines(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"),
-            F.lit(None).cast(tx.schema["tx"].dataType).alias("tx"),
-            F.struct("text", "file", "file_time", F.col("_block").cast("bigint").alias("_block")).alias("line"),
-        )
-
-    return tx.unionByName(lines(user_lines, "u")).unionByName(lines(product_lines, "p"))
-
-
-def lookup_batch(batch: DataFrame, batch_id: int, state_root: str, output: str) -> DataFrame:
-    """Process one micro-batch of the lookup enrichment; returns the batch's enriched rows."""
-    spark = batch.sparkSession
-    tx = batch.where(F.col("kind") == "t").select("tx.*")
-    users_new = parse_csv_lines(number_lines(batch.where(F.col("kind") == "u").select("line.*")), USER_CSV)
-    products_new = parse_csv_lines(number_lines(batch.where(F.col("kind") == "p").select("line.*")), PRODUCT_CSV)
-    users = read_version(spark, f"{state_root}/users", batch_id - 1, USER_ROW_SCHEMA).unionByName(users_new)
-    products = read_version(spark, f"{state_root}/products", batch_id - 1, PRODUCT_ROW_SCHEMA).unionByName(
-        products_new
-    )
-    enriched = enrich.enrich_lookup(tx, users, products)
-    out = write_version(enriched, output, batch_id)
-    # State: the latest row per key, with its provenance so later ties order correctly.
-    for name, rows, key, payload in (
-        ("users", users, "customer_id", ["name", "mail", "file", "line"]),
-        ("products", products, "prod_id", ["product", "category", "price", "file", "line"]),
-    ):
-        latest = latest_per_key(rows, key, payload)
-        columns = USER_ROW_SCHEMA if name == "users" else PRODUCT_ROW_SCHEMA
-        write_version(latest.select(*[c.split()[0] for c in columns.split(", ")]), f"{state_root}/{name}", batch_id)
-    return out
-
-
 def start_enrich_lookup(
-    envelopes: DataFrame,
-    user_lines: DataFrame,
-    product_lines: DataFrame,
-    output: str,
-    state_root: str,
+    transactions: DataFrame,
+    users: Callable[[], DataFrame],
+    products: Callable[[], DataFrame],
+    table: str,
     checkpoint: str,
+    encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     available_now: bool = False,
-    sample_rows: int = CONSOLE_SAMPLE_ROWS,
 ) -> StreamingQuery:
-    """Run the lookup enrichment, writing enriched rows and showing a bounded sample per batch."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = lookup_batch(batch, batch_id, state_root, output)
-        _sample(rows, sample_rows)
-
-    stream = _tagged_union(envelopes, user_lines, product_lines)
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
-
-
-# --------------------------------------------------------------- loyalty
-
-
-def loyalty_batch(rows: DataFrame, batch_id: int, state_root: str, output: str) -> DataFrame:
-    """Fold one micro-batch of enriched rows into the per-user sums; returns its tier rows."""
-    spark = rows.sparkSession
-    seeds = read_version(spark, state_root, batch_id - 1, LOYALTY_STATE_SCHEMA)
-    order = ["timestamp", "partition", "offset"]
-    sums = loyalty.running_sum_float32(rows, "userId", "totalPrice", order, seeds=seeds)
-    tiers = sums.where((F.col("sum") > F.lit(1000.0).cast("float")) & ~F.isnan("sum")).select(
-        "partition", "offset", "timestamp", "user_id", "sum", loyalty.loyalty_level(F.col("sum")).alias("level")
-    )
-    out = write_version(tiers, output, batch_id)
-    finals = loyalty.running_sum_float32(rows, "userId", "totalPrice", order, seeds=seeds, final_only=True)
-    carried = seeds.join(finals.select("user_id").distinct(), "user_id", "left_anti")
-    write_version(carried.unionByName(finals.select("user_id", "sum")), state_root, batch_id)
-    return out
+    """Append the lookup enrichment of a stream to a Parquet table.
 
+    ``users`` and ``products`` return all dimension rows that have arrived by the
+    time they are called, as ``read_csv_folder`` does. ``encode`` turns enriched
+    rows into what is written. If a crash interrupts a write, the restart writes that
+    batch again: readers drop repeated positions.
+    """
 
-def accepted_enriched_stream(envelopes: DataFrame) -> DataFrame:
-    return accepted(classify_enriched(envelopes)).select(*DECODED_ENRICHED_COLUMNS)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        encode(enrich.enrich_lookup(batch, users(), products())).write.mode("append").parquet(table)
+        batch.unpersist()
 
+    return _start(transactions.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
-def start_loyalty(
-    enriched_rows: DataFrame, output: str, state_root: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Run the loyalty job over a stream of decoded enriched rows."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        loyalty_batch(batch, batch_id, state_root, output)
+def encode_with_source(rows: DataFrame) -> DataFrame:
+    """Enriched rows as messages that name the purchase message they came from.
 
-    writer = enriched_rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    The next job needs this to take purchases in their order of arrival and to
+    recognise a message that was written twice.
+    """
+    return encode_enriched(rows.withColumnsRenamed(SOURCE_POSITION), keep=list(SOURCE_POSITION.values()))
 
 
-# ------------------------------------------------------------------ SQL
+def at_source_position(messages: DataFrame) -> DataFrame:
+    """Messages of :func:`encode_with_source` as envelopes in the purchases' place and time."""
+    return messages.drop("timestamp").withColumnsRenamed({new: old for old, new in SOURCE_POSITION.items()})
 
 
 def start_count_by_user(
-    envelopes: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    transactions: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """The per-user count as a streaming aggregation; each batch rewrites the settled counts."""
-    counts = decode_sql_transactions_stream(envelopes).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("transactions_count")
-    )
+    """Append each user's count so far to a Parquet table, with the number of the ``batch``."""
+    counts = transactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions_count"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, output, batch_id)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, available_now)
 
-def decode_sql_transactions_stream(envelopes: DataFrame) -> DataFrame:
-    """SQL-typed purchases of a topic stream (no de-duplication: a live topic delivers each offset once)."""
-    return decode_sql_transactions(envelopes, distinct=False)
 
-
-def start_left_join_enrich(
-    envelopes: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """The SQL enrichment as a stream-static query: every row is final when emitted."""
-    rows = enrich.left_join_enrich(decode_sql_transactions_stream(envelopes), customers, products)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(output)
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """The last count of each user in a table of :func:`start_count_by_user`."""
+    return counts.groupBy("user_id").agg(F.max_by("transactions_count", "batch").alias("transactions_count"))

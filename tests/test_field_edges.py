@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from spendstream.functions import codecs
 from spendstream.functions.text_keys import decimal_int32
 from spendstream.operators.graphs import connected_components
 from spendstream.operators.rankings import count_strictly_worse
-from spendstream.schemas import USER_CSV
+from spendstream.schemas import ENVELOPE, USER_CSV
 from spendstream.sources.dimension_files import read_csv_folder
 
 
@@ -32,3 +33,21 @@ def test_missing_value_ranks_worst(spark):
     rows = spark.createDataFrame([("a", None), ("b", 1.0), ("c", 5.0)], "id string, spend double")
     worse = count_strictly_worse(rows, "spend", "id", True, "worse").collect()
     assert {r.id: r.worse for r in worse} == {"a": 0, "b": 1, "c": 2}
+
+
+def _topic(spark, *values):
+    return spark.createDataFrame([(None, v.encode(), "transactions", 0, i, None) for i, v in enumerate(values)], ENVELOPE)
+
+
+def test_numbers_keep_the_text_they_were_written_with(spark):
+    numbers = ["1000.0", "7.50", "1" * 44, "12", "1e3", "-3"]
+    rows = codecs.decode_transactions(_topic(spark, *[f'{{"id": "\\"user_id\\": 5", "user_id" : {n}}}' for n in numbers])).collect()
+    assert [r.user_id for r in sorted(rows, key=lambda r: r.offset)] == numbers
+
+
+def test_text_around_a_message_rejects_it(spark):
+    good, message = ['{"id":"d"}', ' {"id":"d"} '], '{"id":"d"}'
+    bad = [message + tail for tail in (" trailing", "]", ",1", message, "," + message, "] x", ",0] x")] + ["", "[]", "[" + message + "]"]
+    topic = _topic(spark, *good, *bad)
+    assert {r.offset for r in codecs.decode_transactions(topic).collect()} == {0, 1}
+    assert {r.reason for r in codecs.quarantine_transactions(topic).collect()} == {"bad_json"}
