@@ -175,6 +175,31 @@ def enrich_lookup(
     return project_enriched(with_product, keep=["partition", "offset", "timestamp"])
 
 
+def intervals_from_start(dim: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """:func:`validity_intervals`, and each key's first row for all time before it; ``arrived`` is when a row came."""
+    known = validity_intervals(dim, key, payload).withColumn("arrived", F.col("valid_from"))
+    first = dim.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min_by(F.struct(*payload), F.struct("file_time", "file", "line")).alias("_row"), F.min("file_time").alias("arrived")
+    )
+    start = F.lit("0001-01-01").cast("timestamp").alias("valid_from")
+    fields = [F.col(f"_row.{c}").alias(c) for c in payload]
+    return known.unionByName(first.select(key, start, F.col("arrived").alias("valid_to"), *fields, "arrived"))
+
+
+def repair_lookup(tx: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases that :func:`enrich_lookup` drops because a user or product row came late.
+
+    They take the first row that came. Output as :func:`enrich_lookup`, and
+    ``available_at``: when the last of a purchase's rows had come.
+    """
+    known_users = intervals_from_start(users, "customer_id", ["name", "mail"]).withColumnRenamed("arrived", "_user_at")
+    known_products = intervals_from_start(products, "prod_id", ["product", "category", "price"])
+    found = lookup_latest(tx, known_users, "user_id", "customer_id")
+    found = lookup_latest(found, known_products.withColumnRenamed("arrived", "_product_at"), "product_id", "prod_id")
+    late = found.withColumn("available_at", F.greatest("_user_at", "_product_at")).where("available_at > timestamp")
+    return project_enriched(late, keep=["partition", "offset", "timestamp", "available_at"])
+
+
 # ------------------------------------------------------------- SQL left join
 
 

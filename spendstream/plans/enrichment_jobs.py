@@ -83,6 +83,14 @@ def enrich_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_lookup_rows(spark, tables_dir).select("partition", "offset", *ENRICHED_COLUMNS)
 
 
+def repair_lost_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases that the lookup lost to a late file, as they should have been enriched."""
+    rows = enrich.repair_lookup(
+        accepted_transactions(spark, tables_dir), user_rows(spark, tables_dir), product_rows(spark, tables_dir)
+    )
+    return rows.select("partition", "offset", *ENRICHED_COLUMNS, "available_at")
+
+
 def inner_join_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First half of the default enrichment: purchases paired with every matching user row."""
     joined = enrich.inner_join_users(accepted_transactions(spark, tables_dir), user_rows(spark, tables_dir))
