@@ -117,7 +117,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document reads like the ones labelled good than like the whole corpus; lower is closer."""
     documents = table(spark, tables_dir, "documents", "doc_id", "text")
     good = table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1")
-    return language_models.score_texts(documents, language_models.train_models(documents, good)).select("doc_id", "n_tokens", "score")
+    return language_models.score_texts(documents, good)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = ~ANY
 ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x61:0x7B] = ALPHANUMERIC[0x80:] = True
 
+#: By their first two bytes, characters that are words of their own: ASCII marks, other punctuation, and scripts written without blanks.
+SINGLE = np.zeros((256, 256), dtype=bool)
+SINGLE[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+SINGLE[0xC2, 0x80:] = SINGLE[0xE2, 0x80:0x82] = True  # Latin-1 and general punctuation
+SINGLE[0xE0, 0xB8:] = SINGLE[0xE1, 0x80:0x83] = SINGLE[0xE1, 0x9E:0xA0] = True  # Thai, Lao, Tibetan, Burmese, Khmer
+SINGLE[0xE3:0xEA] = SINGLE[0xF0] = True  # Chinese and Japanese, emoji
+_CHARACTER_BYTES = np.ones(256, dtype=np.int64)
+_CHARACTER_BYTES[0xC0:0xE0], _CHARACTER_BYTES[0xE0:0xF0], _CHARACTER_BYTES[0xF0:] = 2, 3, 4
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -77,25 +86,31 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Iterator[Words]:
-    """Split and hash the texts of a batch, a bounded piece of whole rows at a time."""
+def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool, single: np.ndarray | None = None) -> Iterator[Words]:
+    """Split and hash the texts of a batch, a bounded piece of whole rows at a time.
+
+    Characters marked in ``single`` (such as ``SINGLE``) are words of their own.
+    """
     if not len(texts):
         return
     at, data = text_bytes(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(at, at[row] + PIECE_BYTES, side="right")) - 1)
-        yield _split(row, at[row : end + 1] - at[row], data[at[row] : at[end]], word_bytes, lower)
+        yield _split(row, at[row : end + 1] - at[row], data[at[row] : at[end]], word_bytes, lower, single)
         row = end
 
 
-def _split(first_row: int, rows: np.ndarray, data: np.ndarray, word_bytes: np.ndarray, lower: bool) -> Words:
+def _split(first_row: int, rows: np.ndarray, data: np.ndarray, word_bytes: np.ndarray, lower: bool, single: np.ndarray | None) -> Words:
     n = len(data)
     padded = np.zeros(n + 8, dtype=np.uint8)
     padded[:n] = fold_case(data) if lower else data
     inside = word_bytes[padded[:n]]
     edge = np.zeros(n + 1, dtype=bool)
     edge[1:-1] = inside[1:] != inside[:-1]
+    if single is not None:
+        alone = np.flatnonzero(single[padded[:n], padded[1 : n + 1]])
+        edge[alone] = edge[np.minimum(alone + _CHARACTER_BYTES[padded[alone]], n)] = True
     edge[rows] = True  # two texts never share a word
     edges = np.flatnonzero(edge)
     starts = edges[:-1][inside[edges[:-1]]] if n else edges[:0]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -145,12 +146,48 @@ def test_nearest_vectors_equal_a_full_scan(spark):
 def test_language_models_prefer_the_target(spark):
     rows = [(i, ("abab " if i % 2 else "cdcd ") * 20) for i in range(40)] + [(40, None), (41, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    models = language_models.train_models(documents, documents.where("doc_id % 2 = 1 and doc_id < 20"))
-    score = {r.doc_id: r.score for r in language_models.score_texts(documents, models).collect()}
+    target = documents.where("doc_id % 2 = 1 and doc_id < 20")
+    score = {r.doc_id: r.score for r in language_models.score_texts(documents, target).collect()}
     assert max(score[i] for i in range(1, 40, 2)) < min(score[i] for i in range(0, 40, 2))
     assert score[40] is None and score[41] is None
 
 
+def test_language_models_tell_words_apart(spark):
+    # Made-up texts that differ in one number, or in one Chinese character.
+    rows = [(i, ("in 1984 ," if i % 2 else "in 2077 ,") if i < 40 else "\u4e00\u4e8c" if i % 2 else "\u4e20\u4e8c") for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in language_models.score_texts(documents, documents.where("doc_id % 4 = 1")).collect()}
+    for first, words in ((0, 3), (40, 2)):
+        assert {found[i].n_tokens for i in range(first, first + 40)} == {words}
+        assert max(found[i].score for i in range(first + 1, first + 40, 2)) < min(found[i].score for i in range(first, first + 40, 2))
+
+
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_language_model_scores_equal_plain_counting(spark, broadcast_rows):
+    # Random words made up for the test; the first ones are in most texts, the last ones in few.
+    r = random.Random(3)
+    texts = {i: [f"w{int(r.paretovariate(0.6))}" for _ in range(r.randint(0, 30))] for i in range(1500)}
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string").coalesce(2)
+    grams = {i: Counter([*w, *zip(w, w[1:])]) for i, w in texts.items()}
+    total, near = Counter(), Counter()
+    for i, own in grams.items():
+        total.update(own)
+        near.update(own if i % 3 == 0 else {})
+    size = {i: len(" ".join(w)) for i, w in texts.items()}
+    share = sum(size[i] for i in range(0, 1500, 3)) / sum(size.values())
+    spark.conf.set("spendstream.broadcast.maxRows", str(broadcast_rows))
+    try:
+        found = language_models.score_texts(documents, documents.where("doc_id % 3 = 0")).collect()
+    finally:
+        spark.conf.unset("spendstream.broadcast.maxRows")
+    assert len(found) == 1500
+    for row in found:
+        own = grams[row.doc_id]
+        losses = [n * np.log((share * (total[g] - n) + 1) / (near[g] - n * (row.doc_id % 3 == 0) + 1)) for g, n in own.items()]
+        assert row.n_tokens == len(texts[row.doc_id])
+        assert row.score == (pytest.approx(sum(losses) / own.total(), abs=1e-5) if own else None)
+
+
 def test_classifiers_on_held_out_texts(spark):
     # "vilex" stands for an insult, capitals for junk; both are made up for the test.
     r = random.Random(2)
