@@ -39,15 +39,18 @@ def sha256(text: Column) -> Column:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards of near-equal bytes over all documents; copies of a text lie side by side."""
     text = F.coalesce("text", F.lit(""))
-    rows = table(spark, tables_dir, "documents", "doc_id", "text").select(
+    size = (F.octet_length(text) + 16).cast("long")
+    rows = table(spark, tables_dir, "documents", "doc_id", "text")
+    done = sharding.assign_shards(rows, SHARDS, text, F.col("doc_id"), size)
+    # Sizes and digests are those of the texts that arrived in the shards.
+    return done.select(
         "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
+        size.alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
-    )
-    done = sharding.assign_shards(rows, SHARDS, F.col("text_hash"), F.col("doc_id"), F.col("size"))
-    return done.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from spendstream.llm import decontamination, language_models, nearest_vectors, piece_codec, quality, quotations, set_join, sharding, substring_dedup, toxicity
+from spendstream.llm import decontamination, language_models, nearest_vectors, piece_codec, quality, queries, quotations, set_join, sharding, substring_dedup, toxicity
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -121,6 +122,14 @@ def test_shards_are_even_and_numbered(spark):
     assert sharding.assign_shards(rows.where("false"), 8, F.col("text"), F.col("id"), F.col("size")).count() == 0
 
 
+def test_shard_digests_come_from_the_sharded_texts(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assign = sharding.assign_shards
+    monkeypatch.setattr(sharding, "assign_shards", lambda *given: assign(*given).withColumn("text", F.lit("lost")))
+    found = queries.document_shards(spark, str(tmp_path)).select("size", "text_crc32").distinct().collect()
+    assert [tuple(r) for r in found] == [(20, zlib.crc32(b"lost"))]
+
+
 def test_pieces_equal_the_library(documents, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
