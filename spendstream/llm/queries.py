@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from spendstream.llm import (
     decontamination,
     language_models,
+    mixing,
     nearest_vectors,
     piece_codec,
     quality,
     set_join,
     sharding,
     substring_dedup,
+    token_alignment,
     toxicity,
+    whitening,
 )
 
 SHARDS = 40
@@ -133,3 +136,35 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of alike documents that each document belongs to."""
     return set_join.similar_groups(table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    documents = table(spark, tables_dir, "documents", "doc_id", "source", "text")
+    mixed = mixing.mix_sources(documents, mixing.weights_by_rank(documents, [1, 2, 3]), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "passes", "source")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components, in steps of 1/1024."""
+    vector = whitening.shifted_whole_numbers(F.col("embedding"), 1024, 100_000)
+    vectors = table(spark, tables_dir, "embeddings", "vec_id", "embedding").select("vec_id", vector.alias("vector"))
+    done = whitening.whiten(vectors, 8)
+    parts = done.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, with a digest of the groups."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    done = token_alignment.align_tokens(table(spark, tables_dir, "documents", "doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups")))
+    return done.withColumn("groups_sha256", digest).drop("groups")
