@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +38,7 @@ from spendstream.session import cut_lineage
 SPACE = "▁"
 BLANK_AFTER_WORD = re.compile(r"(?<=\S) (?=\S)")
 # Pieces that the tokenizers get in one call.
-PIECES_AT_ONCE = 1000
+PIECES_AT_ONCE = 100
 
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -95,6 +97,7 @@ class TokenPair:
         for token, i in names.items():
             self.a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
         self.cuts = not any(re.search(r"\S ", token.decode(errors="replace")) for token in [*self.a_bytes, *self.b_bytes])
+        self.sizes = [np.array(list(map(len, known)), dtype=np.int64) for known in (self.a_bytes, self.b_bytes)]
         self.a = a
         return self
 
@@ -102,18 +105,36 @@ class TokenPair:
         """Parts of a text; a blank belongs before each of them, the first included."""
         return BLANK_AFTER_WORD.split(text) if self.cuts else [text]
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of A and of B for each piece; none for a piece whose bytes a tokenizer changes."""
-        a_ids, b_ids = [], []
-        for start in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[start : start + PIECES_AT_ONCE]
-            whole = [" " + piece for piece in some]
-            for text, a, b in zip(whole, self.a.encode_batch(whole, add_special_tokens=False), self.b.encode(some, num_threads=1)):
-                a, raw = a.ids, text.encode()
-                same = b"".join([self.a_bytes[i] for i in a]) == raw == b"".join([self.b_bytes[i] for i in b])
-                a_ids.append(a if same else [])
-                b_ids.append(b if same else [])
-        return a_ids, b_ids
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The order pieces were encoded in, and in that order A's ids, how many each piece has, and the same for B.
+
+        A piece whose bytes a tokenizer changes has none. Pieces between blanks go
+        to the tokenizers many at a time, as one text.
+        """
+        between = [self.cuts and not (p[0].isspace() or p[-1].isspace()) for p in pieces]
+        many = list(compress(range(len(pieces)), between))
+        calls = [many[start : start + PIECES_AT_ONCE] for start in range(0, len(many), PIECES_AT_ONCE)]
+        calls += [[k] for k, joins in enumerate(between) if not joins]
+        order, parts = [], [[np.zeros(0, dtype=np.int32)] for _ in range(4)]
+        while calls:
+            own = calls.pop()
+            each = [(" " + pieces[k]).encode() for k in own]
+            whole = b"".join(each)
+            text = whole.decode()
+            ids = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+            if any(b"".join(map(known.__getitem__, i)) != whole for known, i in zip((self.a_bytes, self.b_bytes), ids)):
+                if len(own) > 1:
+                    calls += [[k] for k in own]
+                    continue
+                ids = [], []
+            order += own
+            ends = np.cumsum(list(map(len, each)))
+            for part, (side, sizes) in enumerate(zip(ids, self.sizes)):
+                side = np.array(side, dtype=np.int32)
+                stops = np.searchsorted(np.cumsum(sizes[side]), ends, side="right")
+                parts[2 * part].append(side)
+                parts[2 * part + 1].append(np.diff(stops, prepend=0).astype(np.int32))
+        return np.array(order, dtype=np.int32), list(map(np.concatenate, parts))
 
 
 class Block:
@@ -132,24 +153,27 @@ class Block:
     @staticmethod
     def of(texts: list[str | None], pair: TokenPair) -> Block:
         numbers: dict[str, int] = {}
-        coded = [[numbers.setdefault(p, len(numbers)) for p in pair.pieces(text)] if text else [] for text in texts]
-        a, b = pair.encode(list(numbers))
-        changed = {n for n, ids in enumerate(a) if not ids}
-        if changed:
-            coded = [[] if changed.intersection(own) else own for own in coded]
-        return Block(*(part for lists in (coded, a, b) for part in _end_to_end(lists)))
+        coded = [np.array([numbers.setdefault(p, len(numbers)) for p in pair.pieces(text)] if text else [], dtype=np.int32) for text in texts]
+        order, ids = pair.encode(list(numbers))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        coded = [place[own] for own in coded]
+        changed = ids[1] == 0
+        if changed.any():
+            coded = [own[:0] if changed[own].any() else own for own in coded]
+        return Block(np.concatenate(coded), np.array(list(map(len, coded)), dtype=np.int32), *ids)
 
     def packed(self) -> list[bytes]:
-        return [getattr(self, name).astype("<i4").tobytes() for name in self.PARTS]
+        """All parts as compressed bytes: they are written once and shuffled once."""
+        return [zlib.compress(getattr(self, name).astype("<i4").tobytes(), 1) for name in self.PARTS]
 
     @staticmethod
     def unpacked(parts: list[bytes]) -> Block:
-        return Block(*(np.frombuffer(part, dtype="<i4") for part in parts))
+        return Block(*(np.frombuffer(zlib.decompress(part), dtype="<i4") for part in parts))
 
     def align(self, pair: TokenPair) -> None:
         """Find the cuts of all pieces: they lie end to end, and both tokenizers end a token where a piece ends."""
-        a_sizes, b_sizes = (np.array([len(x) for x in known], dtype=np.int64) for known in (pair.a_bytes, pair.b_bytes))
-        self.a_cuts, self.b_cuts = shared_ends(np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b]))
+        self.a_cuts, self.b_cuts = shared_ends(*(np.cumsum(sizes[ids]) for sizes, ids in zip(pair.sizes, (self.a, self.b))))
         self.links = self.a[self.a_cuts].astype(np.int64) << 32 | self.b[self.b_cuts]
         owner = np.repeat(np.arange(len(self.a_lengths)), self.a_lengths)[self.a_cuts]
         self.n_links = np.bincount(owner, minlength=len(self.a_lengths))
@@ -171,14 +195,15 @@ class Block:
             place = order[np.minimum(np.searchsorted(pairs, self.links, sorter=order), len(pairs) - 1)]
             score[1:] = np.column_stack([best[place], counts[place]]).cumsum(axis=0)
         last = np.cumsum(self.n_links)
-        each = np.column_stack([self.a_lengths, self.b_lengths, self.n_links, self.n_links, score[last] - score[last - self.n_links]])
-        sums = np.zeros((len(self.texts) + 1, each.shape[1]), dtype=np.int64)
-        np.cumsum(each[self.texts], axis=0, out=sums[1:])
+        good, counted = (score[last] - score[last - self.n_links]).T
         stops = np.cumsum(self.lengths)
-        totals = sums[stops] - sums[stops - self.lengths]
+        totals = []
+        for each in (self.a_lengths, self.b_lengths, self.n_links, self.n_links, good, counted):
+            sums = np.concatenate([[0], np.cumsum(each[self.texts], dtype=np.int64)])
+            totals.append(pa.array(sums[stops] - sums[stops - self.lengths]))
         written, texts = self._written_groups(), self.texts.tolist()
         groups = [b"".join([written[n] for n in texts[stop - length : stop]])[:-1] for stop, length in zip(stops.tolist(), self.lengths.tolist())]
-        return [*(pa.array(column) for column in totals.T), pa.array(groups, pa.binary()).cast(pa.string())]
+        return [*totals, pa.array(groups, pa.binary()).cast(pa.string())]
 
     def _written_groups(self) -> list[bytes]:
         """The groups of each piece as text, each followed by a semicolon."""
@@ -199,11 +224,6 @@ class Block:
         return [data[start:end] for start, end in zip(ends[:-1], ends[1:])]
 
 
-def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(x) for x in lists], dtype=np.int64)
-    return np.fromiter((i for x in lists for i in x), dtype=np.int64, count=int(lengths.sum())), lengths
-
-
 def align_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Align both tokenizers' ids for every row of ``documents`` (``doc_id``, ``text``).
 
