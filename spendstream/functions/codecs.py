@@ -25,9 +25,9 @@ from spendstream.schemas import (
 )
 from spendstream.sources.topics import distinct_messages
 
-# Required text layouts: milliseconds always present, literal T, UTC marker.
-TRANSACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-ENRICHED_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|\+0000)$"
+# Required text layouts: milliseconds always present, literal T, UTC marker, and nothing behind it (``$`` would let a line end pass).
+TRANSACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+ENRICHED_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|\+0000)\z"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ["null_value", "bad_json", "unknown_field", "bad_amount", "bad_time", "bad_field"]

@@ -105,7 +105,7 @@ def _problems(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull())
 
 
-_CANONICAL_ID = r"^[1-9][0-9]*$"
+_CANONICAL_ID = r"^[1-9][0-9]*\z"
 
 
 def validate_user_files(spark: SparkSession, tables_dir: str) -> DataFrame:

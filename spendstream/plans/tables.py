@@ -21,12 +21,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def transactions_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_landed_topic(spark, table_path(tables_dir, "tx_topic"))
+    return _spread(read_landed_topic(spark, table_path(tables_dir, "tx_topic")))
 
 
 def enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_landed_topic(spark, table_path(tables_dir, "enriched_topic"))
+    return _spread(read_landed_topic(spark, table_path(tables_dir, "enriched_topic")))
+
+
+def _spread(topic: DataFrame) -> DataFrame:
+    """Deal a topic of fewer files than cores to all cores, so that parsing it isn't left to a few.
+
+    Copies of a message are removed by the same columns later, without another
+    shuffle. Topics of many files are parsed where they are read.
+    """
+    cores = topic.sparkSession.sparkContext.defaultParallelism
+    return topic.repartition(cores, "partition", "offset") if len(topic.inputFiles()) < cores else topic
 
 
 def user_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from spendstream.functions import codecs
 from spendstream.functions.text_keys import decimal_int32
 from spendstream.operators.graphs import connected_components
 from spendstream.operators.rankings import count_strictly_worse
+from spendstream.plans.dimension_jobs import _CANONICAL_ID
 from spendstream.schemas import ENVELOPE, USER_CSV
 from spendstream.sources.dimension_files import read_csv_folder
 
@@ -51,3 +52,17 @@ def test_text_around_a_message_rejects_it(spark):
     topic = _topic(spark, *good, *bad)
     assert {r.offset for r in codecs.decode_transactions(topic).collect()} == {0, 1}
     assert {r.reason for r in codecs.quarantine_transactions(topic).collect()} == {"bad_json"}
+
+
+def test_a_line_end_behind_a_time_rejects_the_message(spark):
+    times = ["2026-01-07T18:02:11.431Z", "2026-01-07T18:02:11.431Z\\n", "2026-01-07T18:02:11.431Z\\u2028"]
+    topic = _topic(spark, *[f'{{"time": "{t}"}}' for t in times])
+    assert [r.offset for r in codecs.decode_transactions(topic).collect()] == [0]
+    enriched = _topic(spark, *[f'{{"ts": "{t}"}}' for t in times])
+    assert [r.offset for r in codecs.decode_enriched(enriched).collect()] == [0]
+    assert {r.reason for r in codecs.quarantine_enriched(enriched).collect()} == {"bad_time"}
+
+
+def test_a_line_end_behind_an_id_is_a_problem(spark):
+    ids = spark.createDataFrame([("17",), ("17\n",), ("017",), ("17 ",)], "id string")
+    assert [r.id for r in ids.where(F.col("id").rlike(_CANONICAL_ID)).collect()] == ["17"]
