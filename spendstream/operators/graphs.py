@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = cut_lineage(_ordered(edges.select("a", "b")))
     seen = _fingerprint(links)
     while True:
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = cut_lineage(_small_star(_large_star(links)), instead_of=links)
         now = _fingerprint(links)
         if now == seen:
             break

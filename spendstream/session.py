@@ -12,6 +12,7 @@ import os
 import shutil
 import tempfile
 import uuid
+import weakref
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,15 +89,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+# The folders that ``cut_lineage`` has written in this run, by the table that reads them.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def cut_lineage(df: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Used before iterative or multi-pass steps so that a lost executor costs a
     re-read of the written table, not a recomputation from the raw topic. A
     written table takes one pass, where ``checkpoint()`` computes rows twice,
-    and its size is known to the optimizer.
+    and its size is known to the optimizer. ``instead_of`` is an earlier result
+    of this function that nothing reads from now on; its files are deleted.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "lineage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if instead_of is not None:
+        discard(instead_of)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a result of :func:`cut_lineage` that nothing reads any more."""
+    path = _WRITTEN.pop(table, None)
+    if path:
+        sc = table.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
