@@ -41,7 +41,7 @@ class PieceCodec:
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        self.end_id = model.eos_id()
+        self.end_id, self.unknown_id = model.eos_id(), model.unk_id()
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         special = {i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.pieces = {model.id_to_piece(i): i for i in ids if i not in special}
@@ -107,15 +107,14 @@ class PieceCodec:
         if None not in matches:
             return array("i", self._encode_known(matches, 0, len(chunk))).tobytes()
         ids: list[int] = []
-        at = 0
-        while at < len(chunk):
-            if matches[at]:
-                stop = matches.index(None, at) if None in matches[at:] else len(chunk)
-                ids += self._encode_known(matches, at, stop)
-                at = stop
-            else:
-                ids += [self.bytes[b] for b in chunk[at].encode()] if self.bytes else [0]
-                at += 1
+        start = 0
+        for gap in [at for at, found in enumerate(matches) if found is None]:
+            if gap > start:
+                ids += self._encode_known(matches, start, gap)
+            ids += [self.bytes[b] for b in chunk[gap].encode()] if self.bytes else [0]
+            start = gap + 1
+        if start < len(chunk):
+            ids += self._encode_known(matches, start, len(chunk))
         return array("i", ids).tobytes()
 
     def _encode_known(self, matches: list[list[tuple[int, int]]], start: int, stop: int) -> list[int]:
@@ -123,12 +122,14 @@ class PieceCodec:
         fit = self._fit
         pieces: list[int] = []
         chosen: list[tuple[int, int]] = []  # where each piece starts, and its place among the matches there
-        failed, at, choice = 0, start, len(matches[start]) - 1
+        failed: bytearray | None = None  # one bit for each place stepped back from
+        at, choice = start, len(matches[start]) - 1
         while at < stop:
             here = matches[at]
             while choice >= 0:
                 end, piece = here[choice]
-                if not (failed and failed >> (end - start) & 1) and (not pieces or fit(pieces[-1], piece)):
+                tried = failed is not None and failed[(end - start) >> 3] >> ((end - start) & 7) & 1
+                if not tried and (not pieces or fit(pieces[-1], piece)):
                     break
                 choice -= 1
             if choice >= 0:
@@ -137,7 +138,9 @@ class PieceCodec:
                 at = end
                 choice = len(matches[at]) - 1 if at < stop else 0
             else:
-                failed |= 1 << (at - start)
+                if failed is None:
+                    failed = bytearray((stop - start) // 8 + 1)
+                failed[(at - start) >> 3] |= 1 << ((at - start) & 7)
                 pieces.pop()
                 at, choice = chosen.pop()
                 choice -= 1
@@ -186,11 +189,13 @@ class PieceCodec:
         _, offsets, data = flat.buffers()
         ends = np.frombuffer(offsets, dtype=np.int64)[ids.offsets.to_numpy()]
         raw = data.to_pybytes() if data is not None else b""
+        numbers, firsts = ids.values.to_numpy(), ids.offsets.to_numpy()[:-1].tolist()
         texts = []
-        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        for start, end, first in zip(ends[:-1].tolist(), ends[1:].tolist(), firsts):
             text = raw[start:end]
-            if not text.startswith(UNKNOWN):  # else the blank is the one that encoding puts first
-                text = text.removeprefix(b" ")
+            # The blank that encoding puts first goes; an unknown token's own blank stays.
+            if text.startswith(b" ") and numbers[first] != self.unknown_id:
+                text = text[1:]
             try:
                 texts.append(text.decode())
             except UnicodeDecodeError:

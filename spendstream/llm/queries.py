@@ -76,7 +76,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document loses to passages that repeat, and a digest of what it keeps."""
     kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents", "doc_id", "text"))
     blank = r"[\x20\x09-\x0D]+"
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), blank, " "), "^ | $", "")
+    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), blank, " "), r"^ | \z", "")
     return kept.select("doc_id", "n_words", "n_removed", sha256(words).alias("kept_sha256"))
 
 

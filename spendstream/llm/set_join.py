@@ -13,7 +13,9 @@ segment. So documents are compared only if they share one:
   documents together that share nothing else.
 * **One-deletion neighbourhoods.** A set with too few non-empty segments is dealt
   into half as many larger ones, and signs each once whole and once without each
-  of its shingles: two sets then agree on a segment up to one shingle.
+  of its shingles: two sets then agree on a segment up to one shingle. Where
+  nothing is left to sign, agreeing means little; there it signs its rarest
+  shingles, of which two linked sets share at least one.
 * **Exact check.** Pairs that share a signature are compared shingle by shingle.
 
 Equal sets are one node, however many documents have them. The sets behind one
@@ -21,6 +23,8 @@ signature are never paired off. Those that share most signatures with others are
 compared with the rest first, as the original of many copies does. Where that
 leaves a group in several components, more members ask those of other
 components, until the group is one component or every member has had its turn.
+Each set has a bitmap of 512 parities; two bitmaps differ in no more places than
+their sets do, so most pairs that can't be linked are ruled out before they exist.
 """
 
 from __future__ import annotations
@@ -47,6 +51,9 @@ REMEMBERED = 8
 # Shingles are counted in this many cells; the counts only order segments, so shared cells do no harm.
 COUNT_BITS = 18
 
+# Parities that describe a set, in numbers of 64.
+PARITY_LONGS = 8
+
 LOW = U64((1 << 48) - 1)
 _SHORT = U64(0xA5A5A5A5A5A5A5A5)
 
@@ -75,6 +82,13 @@ def most_apart(size: int, other: int, percent: int) -> int:
     return (size + other) * (100 - percent) // (100 + percent)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls in each of 512 cells, as signed 64-bit numbers."""
+    cells = (mix(shingles) >> U64(40)) % U64(64 * PARITY_LONGS)
+    odd = np.bincount(cells.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def signatures(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """Hashes that any linked set shares at least one of; see the module's description."""
     size = len(shingles)
@@ -97,10 +111,14 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.nda
         found.append(whole)
         parts = most_apart(top, top, percent) // 2 + 1
         segment = ((shingles >> U64(16)) % U64(parts)).astype(np.int64)
-        sums = np.zeros(parts, dtype=U64)
+        sums, held = np.zeros(parts, dtype=U64), np.bincount(segment, minlength=parts)
         np.add.at(sums, segment, token)
         tag = mix(np.arange(parts, dtype=U64) + U64(1 << 32))
-        found += [mix(sums + U64(2 * band + 1)) ^ tag, mix(sums[segment] - token + U64(2 * band + 1)) ^ tag[segment]]
+        more = held[segment] > 1
+        found += [mix(sums + U64(2 * band + 1))[held > 0] ^ tag[held > 0], mix(sums[segment] - token + U64(2 * band + 1))[more] ^ tag[segment][more]]
+        if (held < 2).any():
+            rare = token[np.lexsort((shingles, cost))[: size - -(-size * percent // 100) + 1]]
+            found.append((mix(rare + U64(2 * band + 1))[:, None] ^ tag[held < 2]).ravel())
     return np.unique(np.concatenate(found))
 
 
@@ -240,12 +258,13 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
         known = crowds.join(members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member")), "member")
         # Groups that have become one component need no more comparisons.
         mixed = known.groupBy("crowd").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("crowd")
-        crowds = cut_lineage(known.join(mixed, "crowd", "left_semi"))
+        described = shingles.select(F.col("key").alias("member"), "n", "odd")
+        crowds = cut_lineage(known.join(mixed, "crowd", "left_semi").join(described, "member"))
         askers = cut_lineage((_nominees(crowds) if asking == ASKING else _first_in_line(crowds, asking)).withColumn("asks", F.lit(True)))
         if not askers.limit(1).count():
             return links
         crowds = crowds.join(askers, "member", "left").withColumn("asks", F.col("asks").isNotNull())
-        links = cut_lineage(links.unionAll(_verify(_questions(crowds), shingles, percent)))
+        links = cut_lineage(links.unionAll(_verify(_questions(crowds, percent), shingles, percent)))
         members = cut_lineage(
             members.join(askers, "member", "left").select("member", "weight", "met", (F.col("asked") | F.col("asks").isNotNull()).alias("asked"))
         )
@@ -270,16 +289,19 @@ def _first_in_line(crowds: DataFrame, asking: int) -> DataFrame:
     return crowds.withColumn("_turn", F.row_number().over(turn)).where(~F.col("asked") & (F.col("_turn") <= asking)).select("member").distinct()
 
 
-def _questions(crowds: DataFrame) -> DataFrame:
-    """Members that ask, with every member of another component they share a group with and haven't met."""
-    one = crowds.where("asks").select("crowd", F.col("member").alias("a"), F.col("label").alias("_label"), F.col("met").alias("_met"))
+def _questions(crowds: DataFrame, percent: int) -> DataFrame:
+    """Members that ask, with every member of another component they share a group with, may be linked to and haven't met."""
+    named = {"member": "a", "label": "_label", "met": "_met", "n": "_n", "odd": "_odd"}
+    one = crowds.where("asks").select("crowd", *named).withColumnsRenamed(named)
+    apart = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("_odd")[i])) for i in range(PARITY_LONGS))
+    near = apart * (100 + percent) <= (F.col("n") + F.col("_n")) * (100 - percent)
     first_time = ~F.exists("_met", lambda group: (group < F.col("crowd")) & F.array_contains("met", group))
     fresh = (F.col("label") != F.col("_label")) & ~F.col("asked") & (~F.col("asks") | (F.col("a") < F.col("member")))
-    return one.join(crowds, "crowd").where(fresh & first_time).select("a", F.col("member").alias("b")).distinct()
+    return one.join(crowds, "crowd").where(fresh & near & first_time).select("a", F.col("member").alias("b")).distinct()
 
 
 def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int) -> DataFrame:
-    """``key, shingles`` of every set that takes part in a comparison (and few others), once each."""
+    """``key, shingles, n, odd`` of every set that takes part in a comparison (and few others), once each."""
     spark = source.sparkSession
     count = slices(spark)
 
@@ -295,16 +317,20 @@ def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shin
             sets = {set_key(s): s for _, s in shingle_sets(batch.column("text"), shingle_words) if len(s)}
             keys = np.array(list(sets), dtype=np.int64)
             keys = keys[shared.value.may_hold(keys.astype(U64))]
-            blobs = [_low_bytes(np.sort(sets[k] & LOW)).tobytes() for k in keys.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(blobs, pa.binary())], names=["key", "shingles"])
+            own = [sets[k] for k in keys.tolist()]
+            blobs = [_low_bytes(np.sort(s & LOW)).tobytes() for s in own]
+            odd = pa.array([parities(s) for s in own], pa.list_(pa.int64()))
+            columns = [pa.array(keys), pa.array(blobs, pa.binary()), pa.array([len(s) for s in own], pa.int64()), odd]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "shingles", "n", "odd"])
 
     at = scratch_path(spark, "candidate-sets")
-    source.select("text").mapInArrow(tidy(pick), "key long, shingles binary").dropDuplicates(["key"]).write.parquet(at)
+    source.select("text").mapInArrow(tidy(pick), "key long, shingles binary, n long, odd array<long>").dropDuplicates(["key"]).write.parquet(at)
     return spark.read.parquet(at)
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are alike enough, by counting common shingles."""
+    shingles = shingles.select("key", "shingles")
     sides = pairs.join(shingles.withColumnsRenamed({"key": "a", "shingles": "left"}), "a").join(
         shingles.withColumnsRenamed({"key": "b", "shingles": "right"}), "b"
     )

@@ -1,5 +1,6 @@
 """Each text operator against a plain computation on small rows, odd ones included."""
 
+import hashlib
 import os
 import random
 import re
@@ -75,6 +76,22 @@ def test_linked_sets_share_a_signature():
                 assert len(np.intersect1d(*signed)), (size, change)
 
 
+def test_unrelated_short_sets_share_no_group():
+    r = np.random.default_rng(4)
+    counts = np.ones(1 << set_join.COUNT_BITS, dtype=np.int64)
+    signed = Counter(s for _ in range(5000) for s in set_join.signatures(np.unique(r.integers(0, 2**63, 6, dtype=np.uint64)), counts, 75).tolist())
+    assert max(signed.values()) == 1
+
+
+def test_parities_never_differ_more_than_their_sets():
+    r = np.random.default_rng(6)
+    for size in (1, 6, 90, 3000):
+        pool = r.integers(0, 2**63, 2 * size, dtype=np.uint64)
+        one, other = pool[:size], pool[size // 5 : size + size // 7]
+        apart = sum(bin(int(x) & 2**64 - 1).count("1") for x in set_join.parities(one) ^ set_join.parities(other))
+        assert apart <= len(np.setxor1d(one, other))
+
+
 def test_repeated_passages(documents, texts):
     words = {i: SPACE.findall(t or "") for i, t in texts.items()}
     places = {}
@@ -138,6 +155,25 @@ def test_pieces_equal_the_library(documents, texts):
         assert row.ids == want and row.decoded == library.decode(want)
 
 
+def test_pieces_of_texts_that_look_like_unknown_ones(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    codec = piece_codec.PieceCodec.of(model)
+    given = ["\u2047 x", "\u2047", " \u2047 x", "\u2047\u2047  ", "  x", "\u2581x", "\U0001F9FF a", "a" * 3 + "\U00013000b" * 30000]
+    rows = piece_codec.encode_texts(spark.createDataFrame(list(enumerate(given)), "i int, text string"), model).collect()
+    assert [r.decoded for r in sorted(rows)] == [library.decode(library.encode(t, add_eos=True)) for t in given]
+    assert np.frombuffer(codec.encode(given[-1]), dtype=np.int32).tolist() == library.encode(given[-1])
+
+
+def test_digest_of_kept_words(spark, tmp_path):
+    # Marks that end a line, yet separate no words.
+    given = ["a  b \u2028", " \u0085 ", "x\n\u2029", " a\tb ", None, " "]
+    spark.createDataFrame(list(enumerate(given)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_passages(spark, str(tmp_path)).collect()
+    want = {i: hashlib.sha256(" ".join(SPACE.findall(t or "")).encode()).hexdigest() for i, t in enumerate(given)}
+    assert {r.doc_id: r.kept_sha256 for r in rows} == want
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     r = np.random.default_rng(1)
     rows = [(int(i), [float(x) for x in r.integers(-3, 4, 6)]) for i in range(300)] + [(300, None), (301, [1.0]), (None, [0.0] * 6)]
