@@ -330,7 +330,9 @@ def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shin
 
 def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are alike enough, by counting common shingles."""
-    shingles = shingles.select("key", "shingles")
+    # Later comparisons are few, and only their sets are moved.
+    pairs = cut_lineage(pairs)
+    shingles = cut_lineage(shingles.select("key", "shingles").join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi"))
     sides = pairs.join(shingles.withColumnsRenamed({"key": "a", "shingles": "left"}), "a").join(
         shingles.withColumnsRenamed({"key": "b", "shingles": "right"}), "b"
     )
