@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spendstream.operators.ordered import rank_within_key, with_following, with_previous
 from spendstream.plans.tables import PRODUCT_ROWS_CTES_SQL, USER_ROWS_CTES_SQL, product_rows, reference_sql, user_rows
-from spendstream.sources.dimension_files import PRODUCT_FEED_COLUMNS, USER_FEED_COLUMNS
 
 ARRIVAL = ["file_time", "file", "line"]
 
@@ -33,31 +32,6 @@ def latest_per_key(rows: DataFrame, key: str, payload: list[str]) -> DataFrame:
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload], F.col("_row.file_time"))
 
 
-def merge_latest(current: DataFrame, arrived: DataFrame, key: str, payload: list[str]) -> DataFrame:
-    """Upsert newly arrived rows into a current table (update or insert, never delete).
-
-    ``current`` has ``key, *payload, file_time`` and ``arrived`` the feed
-    columns; ties on file time go to the arriving file.
-    """
-    incoming = latest_per_key(arrived, key, payload).withColumn("_new", F.lit(1))
-    merged = current.withColumn("_new", F.lit(0)).unionByName(incoming)
-    return (
-        merged.groupBy(key)
-        .agg(F.max_by(F.struct(*payload, "file_time"), F.struct("file_time", "_new")).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in payload], F.col("_row.file_time"))
-    )
-
-
-def stream_user_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User CSV rows typed by position with their provenance, one per (file, line)."""
-    return user_rows(spark, tables_dir).select(*USER_FEED_COLUMNS)
-
-
-def stream_product_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product CSV rows typed by position with their provenance, one per (file, line)."""
-    return product_rows(spark, tables_dir).select(*PRODUCT_FEED_COLUMNS)
-
-
 def current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-users table: latest whole row per user id."""
     return latest_per_key(user_rows(spark, tables_dir), "customer_id", ["name", "mail"])

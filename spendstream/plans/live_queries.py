@@ -8,6 +8,8 @@ job starts afresh under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,62 +18,105 @@ from spendstream.operators import enrich, loyalty
 from spendstream.plans.enrichment_jobs import ENRICHED_COLUMNS
 from spendstream.plans.loyalty_jobs import LOYALTY_COLUMNS
 from spendstream.plans.sql_script import sql_customers_table, sql_products_table
-from spendstream.plans.tables import product_rows, table_path, user_rows
+from spendstream.plans.tables import table_path
+from spendstream.plans.topic_jobs import WATERMARK_DELAY_SECONDS
+from spendstream.schemas import ENVELOPE
 from spendstream.session import configure, scratch_path
-from spendstream.sources.dimension_files import stream_feed_table
-from spendstream.sources.topics import stream_landed_topic
-from spendstream.streaming import live_jobs
+from spendstream.sources.dimension_files import PRODUCT_FEED_COLUMNS, USER_FEED_COLUMNS, stream_feed_table
+from spendstream.sources.topics import distinct_messages, stream_landed_topic
+from spendstream.streaming import keyed_jobs, landing, live_jobs
+from spendstream.streaming.batch_tables import BatchTables
 
 
 def _topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_landed_topic(configure(spark), table_path(tables_dir, name))
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions topic; a landed table may hold a message twice, so Spark remembers their positions."""
+    return distinct_messages(_topic(spark, tables_dir, "tx_topic"))
+
+
 def _appended(rows: DataFrame, at: str) -> DataFrame:
     """Run a stream to its end and return its table."""
     live_jobs.append_rows(rows, f"{at}/rows", f"{at}/checkpoint", available_now=True).awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{at}/rows")
 
 
-def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_jobs.enrich_join(
-        codecs.decode_transactions(_topic(spark, tables_dir, "tx_topic")),
+def _enriched(spark: SparkSession, tables_dir: str, at: str, enrich_batch: Callable) -> BatchTables:
+    """Run a live enrichment to its end; its tables are ``enriched``, ``messages`` and ``quarantine``."""
+    keyed_jobs.start_enrichment(
+        _messages(spark, tables_dir),
         stream_feed_table(spark, table_path(tables_dir, "user_feed")),
         stream_feed_table(spark, table_path(tables_dir, "product_feed")),
-    )
+        f"{at}/tables",
+        f"{at}/checkpoint",
+        enrich_batch,
+        available_now=True,
+    ).awaitTermination()
+    return BatchTables(spark, f"{at}/tables")
 
 
 def enrich_join_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """The inner-join enrichment, live."""
-    return _appended(_joined(spark, tables_dir), at or scratch_path(spark, "enrich-join")).select(*ENRICHED_COLUMNS)
+    done = _enriched(spark, tables_dir, at or scratch_path(spark, "enrich-join"), keyed_jobs.join_all)
+    return done.read("enriched", keyed_jobs.ENRICHED).select(*ENRICHED_COLUMNS)
 
 
 def publish_enriched_topic(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """The inner-join enrichment, live, as messages; one without an event time takes its purchase's arrival time."""
-    rows = _joined(spark, tables_dir).withColumnRenamed("timestamp", "_arrived")
-    messages = codecs.encode_enriched(rows, keep=["_arrived"])
-    stamped = messages.select("topic", "key", "value", F.coalesce("timestamp", "_arrived").alias("timestamp"))
-    return _appended(stamped, at or scratch_path(spark, "enriched-topic"))
-
-
-def _looked_up(spark: SparkSession, tables_dir: str, at: str, **how) -> None:
-    live_jobs.start_enrich_lookup(
-        codecs.decode_transactions(_topic(spark, tables_dir, "tx_topic")),
-        lambda: user_rows(spark, tables_dir),
-        lambda: product_rows(spark, tables_dir),
-        f"{at}/rows",
-        f"{at}/checkpoint",
-        available_now=True,
-        **how,
-    ).awaitTermination()
+    done = _enriched(spark, tables_dir, at or scratch_path(spark, "enriched-topic"), keyed_jobs.join_all)
+    stamp = F.coalesce("timestamp", "source_timestamp").alias("timestamp")
+    return done.read("messages", live_jobs.MESSAGES_WITH_SOURCE).select("topic", "key", "value", stamp)
 
 
 def enrich_lookup_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """The lookup enrichment, live."""
-    at = at or scratch_path(spark, "enrich-lookup")
-    _looked_up(spark, tables_dir, at)
-    rows = spark.read.parquet(f"{at}/rows").dropDuplicates(["partition", "offset"])
-    return rows.select("partition", "offset", *ENRICHED_COLUMNS)
+    done = _enriched(spark, tables_dir, at or scratch_path(spark, "enrich-lookup"), keyed_jobs.look_up)
+    return done.read("enriched", keyed_jobs.ENRICHED).select("partition", "offset", *ENRICHED_COLUMNS)
+
+
+def count_changelog_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Every change of the purchases per user, live."""
+    at = at or scratch_path(spark, "count-changelog")
+    keyed_jobs.start_count_changelog(_messages(spark, tables_dir), f"{at}/tables", f"{at}/checkpoint", True).awaitTermination()
+    return BatchTables(spark, f"{at}/tables").read("changes", f"partition int, offset bigint, op string, {keyed_jobs.COUNTS}")
+
+
+def flag_late_transactions_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Each purchase as late or on time against its partition's watermark, live; late ones are also a table of their own."""
+    at = at or scratch_path(spark, "late-flags")
+    messages = _messages(spark, tables_dir)
+    keyed_jobs.start_late_flags(messages, WATERMARK_DELAY_SECONDS, f"{at}/tables", f"{at}/checkpoint", True).awaitTermination()
+    return BatchTables(spark, f"{at}/tables").read("flagged", keyed_jobs.FLAGGED)
+
+
+def land_transactions_topic(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Every message of the transactions topic once, unchanged, in a table that grows with the topic."""
+    return _landed(spark, tables_dir, "tx_topic", at)
+
+
+def land_enriched_topic(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Every message of the enriched topic once, unchanged, in a table that grows with the topic."""
+    return _landed(spark, tables_dir, "enriched_topic", at)
+
+
+def _landed(spark: SparkSession, tables_dir: str, name: str, at: str | None) -> DataFrame:
+    at = at or scratch_path(spark, f"landed-{name}")
+    landing.land_topic(_topic(spark, tables_dir, name), f"{at}/rows", f"{at}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(ENVELOPE).parquet(f"{at}/rows")
+
+
+def stream_user_files(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """User rows with file, arrival time and line, each once, as their files arrive."""
+    rows = stream_feed_table(configure(spark), table_path(tables_dir, "user_feed")).select(*USER_FEED_COLUMNS)
+    return _appended(rows, at or scratch_path(spark, "user-files"))
+
+
+def stream_product_files(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Product rows with file, arrival time and line, each once, as their files arrive."""
+    rows = stream_feed_table(configure(spark), table_path(tables_dir, "product_feed")).select(*PRODUCT_FEED_COLUMNS)
+    return _appended(rows, at or scratch_path(spark, "product-files"))
 
 
 def loyalty_levels_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
@@ -91,8 +136,9 @@ def publish_loyalty_topic(spark: SparkSession, tables_dir: str, at: str | None =
 def transactions_to_loyalty_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """Two live jobs: the lookup enrichment writes a topic, and the loyalty job reads it."""
     at = at or scratch_path(spark, "transactions-to-loyalty")
-    _looked_up(spark, tables_dir, f"{at}/enriched", encode=live_jobs.encode_with_source)
-    messages = spark.readStream.schema(spark.read.parquet(f"{at}/enriched/rows").schema).parquet(f"{at}/enriched/rows")
+    _enriched(spark, tables_dir, f"{at}/enriched", keyed_jobs.look_up)
+    reader = spark.readStream.schema(live_jobs.MESSAGES_WITH_SOURCE).option("recursiveFileLookup", "true")
+    messages = reader.parquet(f"{at}/enriched/tables/messages")
     enriched = codecs.decode_enriched(live_jobs.at_source_position(messages))
     return _appended(loyalty.loyalty_levels_stream(enriched), f"{at}/loyalty").select(*LOYALTY_COLUMNS)
 

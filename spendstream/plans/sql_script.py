@@ -18,6 +18,7 @@ from spendstream.functions.codecs import decode_sql_transactions
 from spendstream.functions.text_keys import decimal_int32
 from spendstream.operators import enrich
 from spendstream.operators.ordered import rank_within_key
+from spendstream.operators.running import count_changes
 from spendstream.plans.tables import (
     DECODED_TRANSACTIONS_CTES_SQL,
     product_rows,
@@ -79,17 +80,7 @@ def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of the running per-user count: ``+I`` for a first row, then ``-U``/``+U`` pairs."""
     rows = sql_transaction_rows(spark, tables_dir)
     ranked = rank_within_key(rows, "user_id", ["timestamp", "partition", "offset"], "_k")
-    changes = F.when(
-        F.col("_k") == 1, F.array(F.struct(F.lit("+I").alias("op"), F.lit(1).cast("bigint").alias("n")))
-    ).otherwise(
-        F.array(
-            F.struct(F.lit("-U").alias("op"), (F.col("_k") - 1).alias("n")),
-            F.struct(F.lit("+U").alias("op"), F.col("_k").alias("n")),
-        )
-    )
-    return ranked.select("partition", "offset", "user_id", F.explode(changes).alias("_c")).select(
-        "partition", "offset", F.col("_c.op").alias("op"), "user_id", F.col("_c.n").alias("transactions_count")
-    )
+    return count_changes(ranked)
 
 
 def left_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from spendstream.functions.codecs import (
     quarantine_transactions,
 )
 from spendstream.operators.joins import join_dimension
-from spendstream.operators.ordered import max_of_earlier
+from spendstream.operators.running import flag_late
 from spendstream.plans.enrichment_jobs import ENRICH_JOIN_ROWS_CTES_SQL, ENRICH_LOOKUP_ROWS_CTES_SQL
 from spendstream.plans.loyalty_jobs import first_arrivals
 from spendstream.plans.tables import (
@@ -26,7 +26,6 @@ from spendstream.plans.tables import (
     PRODUCT_ROWS_CTES_SQL,
     USER_ROWS_CTES_SQL,
     accepted_transactions,
-    enriched_topic,
     product_rows,
     reference_sql,
     transactions_topic,
@@ -38,16 +37,6 @@ from spendstream.sources.topics import distinct_messages
 WATERMARK_DELAY_SECONDS = 5
 
 
-def land_transactions_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message of the transactions topic once, envelope unchanged."""
-    return distinct_messages(transactions_topic(spark, tables_dir))
-
-
-def land_enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message of the enriched topic once, envelope unchanged."""
-    return distinct_messages(enriched_topic(spark, tables_dir))
-
-
 def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-partition message counts, offset range and gaps, copies, tombstones and time range.
 
@@ -118,16 +107,7 @@ def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded purchases with the per-partition watermark in force when each arrived."""
     tx = accepted_transactions(spark, tables_dir).select("partition", "offset", "timestamp", "time")
-    with_max = max_of_earlier(tx, "partition", ["offset"], "time", "_max_before")
-    watermark = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
-    return with_max.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "time",
-        watermark.alias("watermark"),
-        F.coalesce(F.col("time") < watermark, F.lit(False)).alias("is_late"),
-    )
+    return flag_late(tx, WATERMARK_DELAY_SECONDS)
 
 
 def flag_late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

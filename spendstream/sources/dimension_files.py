@@ -101,15 +101,10 @@ def stream_csv_folder(
 
     Each file is read once, oldest first; the file source remembers the files
     it has read in the query's checkpoint. Line numbering and typing happen per
-    micro-batch (see :func:`type_csv_batch`) because numbering needs the whole
+    micro-batch (see ``streaming.landing``) because numbering needs the whole
     batch.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _text_with_provenance(reader.text(folder))
-
-
-def type_csv_batch(batch: DataFrame, schema: T.StructType) -> DataFrame:
-    """Number and type the lines of one micro-batch of :func:`stream_csv_folder`."""
-    return parse_csv_lines(number_lines(batch), schema)

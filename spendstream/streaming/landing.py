@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spendstream.schemas import ENVELOPE_COLUMNS
 from spendstream.sources.dimension_files import number_lines, parse_csv_lines
+from spendstream.streaming.batch_tables import BatchTables
+from spendstream.streaming.live_jobs import append_rows, start
 
 
 def land_topic(
@@ -23,24 +26,21 @@ def land_topic(
     recognised at any distance; nothing is dropped for its age.
     """
     once = envelopes.dropDuplicates(["partition", "offset"]).select(*ENVELOPE_COLUMNS)
-    writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start(table)
+    return append_rows(once, table, checkpoint, available_now)
 
 
 def land_dimension_files(
-    lines: DataFrame, schema, table: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, schema: StructType, folder: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Type and number the lines of each newly arrived CSV file and append them to a table.
 
-    Numbering needs whole files, which a file-source micro-batch always
-    holds, so it runs per batch. If a crash interrupts a write, the restart writes
-    that batch again; ``read_user_feed`` and ``read_product_feed`` drop the copies.
+    Numbering needs whole files, which a file-source micro-batch always holds,
+    so it runs per batch. The rows are the table ``rows`` of :class:`BatchTables`
+    in ``folder``.
     """
+    tables = BatchTables(lines.sparkSession, folder)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parse_csv_lines(number_lines(batch), schema).write.mode("append").parquet(table)
+    def per_batch(batch: DataFrame, number: int) -> None:
+        tables.write("rows", number, parse_csv_lines(number_lines(batch), schema))
 
-    writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)

@@ -6,12 +6,7 @@ Each job takes decoded rows as a stream. The decoders of
 that holds a message twice counts it once. Kafka delivers each offset once and
 needs no such memory.
 
-* ``enrich_join``: purchases, users and products joined as three streams. Spark
-  keeps all of them as join state, so a file that arrives late still matches
-  earlier purchases.
-* ``start_enrich_lookup``: purchases as a stream. Each micro-batch reads the
-  dimension rows anew, after its purchases were read, and takes those in force
-  when each purchase arrived. A newer row never hides the one a purchase needs.
+* ``keyed_jobs``: the enrichments, the changelog of counts and lateness.
 * ``operators.loyalty.loyalty_levels_stream``: one running sum per user in
   Spark's state store.
 * ``start_count_by_user``: a streaming aggregation.
@@ -22,72 +17,33 @@ encoded messages or a quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendstream.functions.codecs import encode_enriched
-from spendstream.operators import enrich
 
 POLL = "5 seconds"
 CONSOLE_SAMPLE_ROWS = 20
+MESSAGES_WITH_SOURCE = (
+    "key binary, value string, topic string, timestamp timestamp, source_partition int, source_offset bigint, source_timestamp timestamp"
+)
 SOURCE_POSITION = {c: f"source_{c}" for c in ("partition", "offset", "timestamp")}
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     trigger = {"availableNow": True} if available_now else {"processingTime": POLL}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append a stream to a Parquet table; a restart neither loses nor repeats a row."""
-    return _start(rows.writeStream.format("parquet").option("path", table), checkpoint, available_now)
+    return start(rows.writeStream.format("parquet").option("path", table), checkpoint, available_now)
 
 
 def publish_to_kafka(messages: DataFrame, options: dict[str, str], checkpoint: str) -> StreamingQuery:
     """Send encoded messages to the Kafka topic that each names; a restart may send the last batch again."""
-    return _start(messages.writeStream.format("kafka").options(**options), checkpoint, False)
-
-
-def show_sample(rows: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Print the first rows of each micro-batch."""
-    console = rows.writeStream.format("console").option("numRows", CONSOLE_SAMPLE_ROWS).option("truncate", False)
-    return _start(console, checkpoint, available_now)
-
-
-def enrich_join(transactions: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """The inner-join enrichment of three streams, with each purchase's position and arrival time."""
-    joined = transactions.join(users.select("customer_id", "name", "mail"), F.col("user_id") == F.col("customer_id")).join(
-        products.select("prod_id", "product", "category", "price"), F.col("product_id") == F.col("prod_id")
-    )
-    return enrich.project_enriched(joined, keep=["partition", "offset", "timestamp"])
-
-
-def start_enrich_lookup(
-    transactions: DataFrame,
-    users: Callable[[], DataFrame],
-    products: Callable[[], DataFrame],
-    table: str,
-    checkpoint: str,
-    encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Append the lookup enrichment of a stream to a Parquet table.
-
-    ``users`` and ``products`` return all dimension rows that have arrived by the
-    time they are called, as ``read_csv_folder`` does. ``encode`` turns enriched
-    rows into what is written. If a crash interrupts a write, the restart writes that
-    batch again: readers drop repeated positions.
-    """
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        encode(enrich.enrich_lookup(batch, users(), products())).write.mode("append").parquet(table)
-        batch.unpersist()
-
-    return _start(transactions.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    return start(messages.writeStream.format("kafka").options(**options), checkpoint, False)
 
 
 def encode_with_source(rows: DataFrame) -> DataFrame:
@@ -107,13 +63,13 @@ def at_source_position(messages: DataFrame) -> DataFrame:
 def start_count_by_user(
     transactions: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Append each user's count so far to a Parquet table, with the number of the ``batch``."""
+    """Append the new count of each user with new purchases to a Parquet table, with the number of the ``batch``."""
     counts = transactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions_count"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, available_now)
+    return start(counts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendstream.functions import codecs
-from spendstream.plans import enrichment_jobs, live_queries, loyalty_jobs, sql_script
+from spendstream.plans import enrichment_jobs, live_queries, loyalty_jobs, sql_script, topic_jobs
 from spendstream.plans.tables import enriched_topic, transactions_topic
 
 CUT = "2026-01-20 00:00:00"
@@ -18,6 +18,8 @@ CASES = [
     (live_queries.loyalty_levels_stream, loyalty_jobs.loyalty_levels),
     (live_queries.transactions_to_loyalty_stream, loyalty_jobs.transactions_to_loyalty),
     (live_queries.count_by_user_stream, sql_script.count_by_user),
+    (live_queries.count_changelog_stream, sql_script.count_changelog),
+    (live_queries.flag_late_transactions_stream, topic_jobs.flag_late_transactions),
 ]
 
 
@@ -31,14 +33,6 @@ def _rows(table):
     return Counter(map(tuple, table.collect()))
 
 
-@pytest.fixture(scope="module")
-def halves(spark, tables_odd, tmp_path_factory):
-    """Two folders: the tables before the cut, and all of them."""
-    first, both = (str(tmp_path_factory.mktemp(n)) for n in ("first", "both"))
-    _arrive(spark, tables_odd, first, True)
-    return first, both
-
-
 @pytest.mark.parametrize("live,batch", CASES, ids=[c[0].__name__ for c in CASES])
 def test_equals_the_batch_form_across_a_restart(spark, tables_odd, tmp_path, live, batch):
     folder, at = str(tmp_path / "tables"), str(tmp_path / "job")
