@@ -6,23 +6,36 @@ bad) - p * loss(good as bad))``, where ``p`` is the share of good texts. The
 share is estimated first, from a plain good-against-unlabelled model on held
 out examples: above any score, the unlabelled texts can't hold more good ones
 than there are texts (Garg et al., 2021). No text has to be labelled as bad.
+
+Both fits use every unlabelled text. Their shapes are written once, and each
+Newton step sums slope and curvature over that table. Where the second term would
+fall below 0, it gets just the weight in the sum that keeps it there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendstream.llm.batches import append_columns
+from spendstream.llm.batches import append_columns, tidy
 from spendstream.llm.samples import fixed_sample, sampled_texts
 from spendstream.llm.word_arrays import NOT_SPACE, words_of
-
-# Most texts of each kind that training reads.
-TRAINING_TEXTS = 8000
-STEPS = 1500
+from spendstream.session import cut_lineage, discard
+
+# Most trusted texts that training reads; of the unlabelled ones it reads all.
+TRUSTED_TEXTS = 8000
+# Most steps of each fit; it takes about ten.
+STEPS = 20
+DECAY = 1e-3
+LONGEST_STEP = 1.0
+LEAST_WORTH = 0.05
+# Tasks that add up what all others found, before the driver does.
+MERGING_TASKS = 4
 
 #: Groups of bytes whose pairs describe a text's shape; all other ASCII is group 0, other bytes group 1.
 GROUPS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,;:", "!?", "'\"()-", "|/\\<>=_{}[]"]
@@ -68,71 +81,143 @@ def text_shape(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def train_quality(documents: DataFrame, good: DataFrame, labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> QualityModel:
+def train_quality(documents: DataFrame, good: DataFrame, labelled: DataFrame, trusted_texts: int = TRUSTED_TEXTS) -> QualityModel:
     """Learn from documents.
 
-    ``good`` holds the ``doc_id`` of trusted texts, ``labelled`` those of all
-    texts with any label; every other document is unlabelled. At most
-    ``training_texts`` of each kind are read, chosen by a hash of their id.
+    ``good`` holds the ``doc_id`` of trusted texts, of which at most
+    ``trusted_texts`` are read, chosen by a hash of their id. ``labelled`` holds
+    those of all texts with any label; every other document is unlabelled, and
+    all of them count. Fewer than four texts of either kind teach nothing: then
+    every text scores 1. Repeated rows count repeatedly; null is an empty text.
     """
-    others = documents.select("doc_id").join(labelled.select("doc_id"), "doc_id", "left_anti")
-    texts = sampled_texts(documents, fixed_sample(good, training_texts, 1), fixed_sample(others, training_texts, 0))
 
     def shape(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array(list(text_shape(batch.column("text"))), pa.list_(pa.float64()))]
-
-    rows = append_columns(texts, "shape array<double>", shape, drop=("text",)).collect()
-    known = [np.array([r.shape for r in rows if r.role == role]).reshape(-1, FEATURES) for role in (1, 0)]
-    return fit_quality(*known)
-
-
-def fit_quality(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit the model to the features of good and unlabelled texts; at least four of each are needed."""
-    if min(len(good), len(unlabelled)) < 4:
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), None, 1.0)
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
+        return [pa.array([x.tobytes() for x in text_shape(batch.column("text")).astype(np.float32)], pa.binary())]
+
+    known = append_columns(sampled_texts(documents, fixed_sample(good, trusted_texts, 1)), "shape binary", shape, drop=("text",))
+    trusted = _unpack([r.shape for r in known.collect()])
+    # Shapes are smaller than texts, so these are what the join with the labels moves.
+    shapes = append_columns(documents.select("doc_id", "text"), "shape binary", shape, drop=("text",))
+    others = shapes.join(labelled.select("doc_id"), "doc_id", "left_anti")
+    unlabelled = cut_lineage(others.select("shape", (F.xxhash64("doc_id", "shape") % 2 == 0).alias("fits_prior")))
     # Rows arrive in no fixed order.
-    good, unlabelled = (_scaled(x[np.lexsort(x.T)], centre, spread) for x in (good, unlabelled))
-    prior = _estimate_prior(good, unlabelled)
+    model = fit_quality(trusted[np.lexsort(trusted.T)], unlabelled)
+    discard(unlabelled)
+    return model
 
-    def slope(weights: np.ndarray) -> np.ndarray:
-        as_good, as_unlabelled = good @ weights, unlabelled @ weights
-        bad_risk = np.logaddexp(0, as_unlabelled).mean() - prior * np.logaddexp(0, as_good).mean()
-        bad_slope = unlabelled.T @ _sigmoid(as_unlabelled) / len(unlabelled) - prior * good.T @ _sigmoid(as_good) / len(good)
-        if bad_risk < 0:  # a risk can't be negative: the model has begun to memorise, so step back
-            return -bad_slope
-        return bad_slope - prior * good.T @ _sigmoid(-as_good) / len(good)
 
-    return QualityModel(centre, spread, _descend(slope, good.shape[1]), prior)
-
-
-def _estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    fit, hold = slice(0, None, 2), slice(1, None, 2)
+def fit_quality(good: np.ndarray, unlabelled: DataFrame) -> QualityModel:
+    """Fit the model to the shapes of good texts and a table of unlabelled ones, ``shape, fits_prior``."""
+    sums = _total(unlabelled, lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)]), 1 + 2 * FEATURES)
+    n = sums[0]
+    if min(len(good), n) < 4:
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), None, 1.0)
+    centre = sums[1 : 1 + FEATURES] / n
+    spread = np.sqrt(np.maximum(sums[1 + FEATURES :] / n - centre**2, 0)) + 1e-3
+    good = _scaled(good, centre, spread)
+    prior = _estimate_prior(good, unlabelled, centre, spread)
+    worth = 1.0  # how much the bad texts' risk counts; less where it would fall below 0
+
+    def step(weights: np.ndarray, loss: float, slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
+        nonlocal worth
+        score = good @ weights
+        hit = _sigmoid(score)
+        bad_risk = loss - prior * np.logaddexp(0, score).mean()
+        bad_slope = slope - prior * good.T @ hit / len(good)
+        whole_slope = worth * bad_slope - prior * good.T @ (1 - hit) / len(good) + DECAY * weights
+        bend = worth * curve + prior * (1 - worth) * (good.T * (hit * (1 - hit))) @ good / len(good) + DECAY * np.eye(len(weights))
+        along, across = np.linalg.solve(bend, np.column_stack([whole_slope, bad_slope])).T
+        change = np.clip(worth + (bad_risk - bad_slope @ along) / (bad_slope @ across), LEAST_WORTH, 1) - worth
+        part = _part_of(move := -along - change * across)
+        worth += part * change
+        return part * move
+
+    return QualityModel(centre, spread, _descend(unlabelled, centre, spread, step), prior)
+
+
+def _estimate_prior(good: np.ndarray, unlabelled: DataFrame, centre: np.ndarray, spread: np.ndarray) -> float:
+    """The largest share of good texts that the scores of held-out texts allow."""
+    fit, hold = good[::2], good[1::2]
+
+    def step(weights: np.ndarray, loss: float, slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
+        miss = _sigmoid(-(fit @ weights))
+        bend = curve + (fit.T * (miss * (1 - miss))) @ fit / len(fit) + DECAY * np.eye(len(weights))
+        move = -np.linalg.solve(bend, slope - fit.T @ miss / len(fit) + DECAY * weights)
+        return _part_of(move) * move
+
+    weights = _descend(unlabelled.where("fits_prior"), centre, spread, step)
+    ours = np.sort(hold @ weights)
+    levels = np.quantile(ours, np.linspace(0, 0.98, 99))
 
-    def slope(weights: np.ndarray) -> np.ndarray:
-        pull = unlabelled[fit].T @ _sigmoid(unlabelled[fit] @ weights) / len(unlabelled[fit])
-        return pull - good[fit].T @ _sigmoid(-(good[fit] @ weights)) / len(good[fit])
+    def reached(x: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(levels, _scaled(x, centre, spread) @ weights, side="right"), minlength=100).astype(float)
 
-    weights = _descend(slope, good.shape[1])
-    ours, theirs = np.sort(good[hold] @ weights), np.sort(unlabelled[hold] @ weights)
-    levels = np.quantile(ours, np.linspace(0, 0.98, 99))
+    counts = _total(unlabelled.where("not fits_prior"), reached, 100)
+    if not counts.sum():
+        return 0.5
     good_above = 1 - np.searchsorted(ours, levels) / len(ours)
-    all_above = 1 - np.searchsorted(theirs, levels) / len(theirs)
-    doubt = np.sqrt(np.log(40) / 2 / len(ours)) + np.sqrt(np.log(40) / 2 / len(theirs))
+    all_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    doubt = np.sqrt(np.log(40) / 2 / len(ours)) + np.sqrt(np.log(40) / 2 / counts.sum())
     best = np.argmin((all_above + doubt) / good_above)
     return float(np.clip(all_above[best] / good_above[best], 0.05, 0.95))
 
 
-def _descend(slope, size: int) -> np.ndarray:
-    """Adam on all rows, with a little weight decay."""
-    weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
-    for step in range(1, STEPS + 1):
-        g = slope(weights) + 1e-3 * weights
-        mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
-        weights = weights - 0.02 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+def _part_of(move: np.ndarray) -> float:
+    """How much of a step to take: a long one leaves the region where the curvature holds."""
+    return min(1.0, LONGEST_STEP / (np.abs(move).max() + 1e-9))
+
+
+def _descend(unlabelled: DataFrame, centre: np.ndarray, spread: np.ndarray, step: Callable) -> np.ndarray:
+    """Newton's method; each step reads all unlabelled texts once.
+
+    ``step`` gets the weights and the loss, slope and curvature of calling the
+    unlabelled texts bad, and returns the change of the weights.
+    """
+    size = FEATURES + 1
+
+    def as_bad(weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        def add(x: np.ndarray) -> np.ndarray:
+            x = _scaled(x, centre, spread)
+            score = x @ weights
+            hit = _sigmoid(score)
+            return np.concatenate([[len(x), np.logaddexp(0, score).sum()], x.T @ hit, ((x.T * (hit * (1 - hit))) @ x).ravel()])
+
+        return add
+
+    weights = np.zeros(size)
+    for _ in range(STEPS):
+        sums = _total(unlabelled, as_bad(weights), 2 + size + size * size)
+        if not sums[0]:
+            break
+        loss, slope, curve = (x / sums[0] for x in np.split(sums[1:], [1, 1 + size]))
+        change = step(weights, loss[0], slope, curve.reshape(size, size))
+        weights = weights + change
+        if np.abs(change).max() < 1e-3:
+            break
     return weights
 
 
+def _total(table: DataFrame, add: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all shapes of a table of what ``add`` makes of a block of them: ``size`` numbers, however many rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _row(sum((add(_unpack(b.column(0).to_pylist())) for b in batches if len(b)), np.zeros(size)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _row(sum((np.frombuffer(x) for b in batches for x in b.column(0).to_pylist()), np.zeros(size)))
+
+    parts = table.select("shape").mapInArrow(tidy(run), "part binary").repartition(MERGING_TASKS).mapInArrow(tidy(merge), "part binary")
+    return sum((np.frombuffer(r.part) for r in parts.collect()), np.zeros(size))
+
+
+def _row(numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([numbers.tobytes()], pa.binary())], names=["part"])
+
+
+def _unpack(shapes: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(shapes), dtype=np.float32).reshape(-1, FEATURES).astype(np.float64)
+
+
 def _scaled(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     return np.column_stack([np.clip((features - centre) / spread, -8, 8), np.ones(len(features))])
 
