@@ -9,7 +9,8 @@ than there are texts (Garg et al., 2021). No text has to be labelled as bad.
 
 Both fits use every unlabelled text. Their shapes are written once, and each
 Newton step sums slope and curvature over that table. Where the second term would
-fall below 0, it gets just the weight in the sum that keeps it there.
+fall below 0, it gets just the weight in the sum that keeps it there. The share
+starts at the most that the held out examples allow, and falls if that isn't enough.
 """
 
 from __future__ import annotations
@@ -119,9 +120,11 @@ def fit_quality(good: np.ndarray, unlabelled: DataFrame) -> QualityModel:
     worth = 1.0  # how much the bad texts' risk counts; less where it would fall below 0
 
     def step(weights: np.ndarray, loss: float, slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
-        nonlocal worth
+        nonlocal worth, prior
         score = good @ weights
         hit = _sigmoid(score)
+        if worth == LEAST_WORTH:  # the share was set too high: good texts can't cost more than all unlabelled ones
+            prior = min(prior, loss / np.logaddexp(0, score).mean())
         bad_risk = loss - prior * np.logaddexp(0, score).mean()
         bad_slope = slope - prior * good.T @ hit / len(good)
         whole_slope = worth * bad_slope - prior * good.T @ (1 - hit) / len(good) + DECAY * weights
@@ -129,7 +132,7 @@ def fit_quality(good: np.ndarray, unlabelled: DataFrame) -> QualityModel:
         along, across = np.linalg.solve(bend, np.column_stack([whole_slope, bad_slope])).T
         change = np.clip(worth + (bad_risk - bad_slope @ along) / (bad_slope @ across), LEAST_WORTH, 1) - worth
         part = _part_of(move := -along - change * across)
-        worth += part * change
+        worth = max(LEAST_WORTH, worth + part * change)
         return part * move
 
     return QualityModel(centre, spread, _descend(unlabelled, centre, spread, step), prior)
@@ -158,8 +161,7 @@ def _estimate_prior(good: np.ndarray, unlabelled: DataFrame, centre: np.ndarray,
     good_above = 1 - np.searchsorted(ours, levels) / len(ours)
     all_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
     doubt = np.sqrt(np.log(40) / 2 / len(ours)) + np.sqrt(np.log(40) / 2 / counts.sum())
-    best = np.argmin((all_above + doubt) / good_above)
-    return float(np.clip(all_above[best] / good_above[best], 0.05, 0.95))
+    return float(np.clip(((all_above + doubt) / good_above).min(), 0.05, 0.95))
 
 
 def _part_of(move: np.ndarray) -> float:
