@@ -288,8 +288,3 @@ def encode_loyalty(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Loyalty rows as ``loyaltyLevels`` messages stamped with processing time."""
     value = F.to_json(F.struct("user_id", "sum", "level"), _JSON_OPTIONS)
     return rows.select(*(keep or []), *_message(value, TOPIC_LOYALTY, F.current_timestamp()))
-
-
-def as_envelope(messages: DataFrame) -> DataFrame:
-    """Binary value and Kafka's column set, ready for a topic or landed table."""
-    return messages.withColumn("value", F.col("value").cast("binary"))

@@ -1,4 +1,4 @@
-"""What a running count and a running watermark say about each purchase, in batch and live jobs alike."""
+"""Running counts, watermarks and first arrivals of purchases, for batch and live jobs alike."""
 
 from __future__ import annotations
 
@@ -35,3 +35,19 @@ def flag_late(purchases: DataFrame, delay_seconds: int, earlier: DataFrame | Non
     watermark = F.col("_max_before") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
     is_late = F.coalesce(F.col("time") < watermark, F.lit(False))
     return flagged.select(*purchases.columns, watermark.alias("watermark"), is_late.alias("is_late"))
+
+
+def first_arrivals(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Keep each non-null id's first row by (timestamp, partition, offset); keep all null-id rows.
+
+    ``min_by`` over the arrival order is a partial aggregation, so an id
+    repeated many times is reduced map-side before the shuffle.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    firsts = (
+        rows.where(F.col(id_col).isNotNull())
+        .groupBy(id_col)
+        .agg(F.min_by(F.struct(*rows.columns), order).alias("_first"))
+        .select("_first.*")
+    )
+    return firsts.unionByName(rows.where(F.col(id_col).isNull()))

@@ -91,6 +91,13 @@ def flag_late_transactions_stream(spark: SparkSession, tables_dir: str, at: str
     return BatchTables(spark, f"{at}/tables").read("flagged", keyed_jobs.FLAGGED)
 
 
+def dedup_transactions_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
+    """Each purchase id once, at its first arrival, live; purchases without an id all pass."""
+    at = at or scratch_path(spark, "first-arrivals")
+    keyed_jobs.start_dedup(_messages(spark, tables_dir), f"{at}/tables", f"{at}/checkpoint", True).awaitTermination()
+    return BatchTables(spark, f"{at}/tables").read("first", keyed_jobs.PURCHASES)
+
+
 def land_transactions_topic(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """Every message of the transactions topic once, unchanged, in a table that grows with the topic."""
     return _landed(spark, tables_dir, "tx_topic", at)

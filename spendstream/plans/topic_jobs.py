@@ -18,9 +18,8 @@ from spendstream.functions.codecs import (
     quarantine_transactions,
 )
 from spendstream.operators.joins import join_dimension
-from spendstream.operators.running import flag_late
+from spendstream.operators.running import first_arrivals, flag_late
 from spendstream.plans.enrichment_jobs import ENRICH_JOIN_ROWS_CTES_SQL, ENRICH_LOOKUP_ROWS_CTES_SQL
-from spendstream.plans.loyalty_jobs import first_arrivals
 from spendstream.plans.tables import (
     DECODED_TRANSACTIONS_CTES_SQL,
     PRODUCT_ROWS_CTES_SQL,

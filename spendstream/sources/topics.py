@@ -48,10 +48,9 @@ def kafka_options(
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
     if username is not None:
-        jaas = (
-            "org.apache.kafka.common.security.plain.PlainLoginModule required "
-            f'username="{username}" password="{password}";'
-        )
+        # Within quotes, a backslash and a quote need a backslash before them.
+        name, secret = ((text or "").replace("\\", "\\\\").replace('"', '\\"') for text in (username, password))
+        jaas = f'org.apache.kafka.common.security.plain.PlainLoginModule required username="{name}" password="{secret}";'
         options.update(
             {
                 "kafka.security.protocol": "SASL_SSL",

@@ -1,5 +1,7 @@
 """Values at the edge of what messages and files may hold, with answers written by hand."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from spendstream.functions import codecs
@@ -7,8 +9,10 @@ from spendstream.functions.text_keys import decimal_int32
 from spendstream.operators.graphs import connected_components
 from spendstream.operators.rankings import count_strictly_worse
 from spendstream.plans.dimension_jobs import _CANONICAL_ID
+from spendstream.plans.tables import accepted_transactions
 from spendstream.schemas import ENVELOPE, USER_CSV
 from spendstream.sources.dimension_files import read_csv_folder
+from spendstream.sources.topics import kafka_options
 
 
 def test_integer_text_keeps_long_padded_ids(spark):
@@ -66,3 +70,20 @@ def test_a_line_end_behind_a_time_rejects_the_message(spark):
 def test_a_line_end_behind_an_id_is_a_problem(spark):
     ids = spark.createDataFrame([("17",), ("17\n",), ("017",), ("17 ",)], "id string")
     assert [r.id for r in ids.where(F.col("id").rlike(_CANONICAL_ID)).collect()] == ["17"]
+
+
+def test_encoded_purchases_decode_to_themselves(spark, tables_odd):
+    rows = accepted_transactions(spark, tables_odd)
+    position = ["partition", "offset"]
+    messages = codecs.encode_transactions(rows, keep=position).withColumn("value", F.col("value").cast("binary"))
+    fields = [*position, "time", "id", "user_id", "product_id", "amount"]
+    again, before = (Counter(map(tuple, r.select(*fields).collect())) for r in (codecs.decode_transactions(messages), rows))
+    assert again == before and before
+    names = F.regexp_extract_all(F.col("value").cast("string"), F.lit(r'"(time|id|user_id|product_id|amount)":'), F.lit(1))
+    assert [r.n for r in messages.select(names.alias("n")).limit(1).collect()] == [["time", "id", "user_id", "product_id", "amount"]]
+
+
+def test_credentials_are_escaped():
+    # Made-up credentials.
+    options = kafka_options("broker:9092", "transactions", "us\\er", 'pa"ss\\')
+    assert options["kafka.sasl.jaas.config"].endswith(r'required username="us\\er" password="pa\"ss\\";')

@@ -19,6 +19,7 @@ CASES = [
     (live_queries.transactions_to_loyalty_stream, loyalty_jobs.transactions_to_loyalty),
     (live_queries.count_by_user_stream, sql_script.count_by_user),
     (live_queries.count_changelog_stream, sql_script.count_changelog),
+    (live_queries.dedup_transactions_stream, topic_jobs.dedup_transactions),
     (live_queries.flag_late_transactions_stream, topic_jobs.flag_late_transactions),
 ]
 
