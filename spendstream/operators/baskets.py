@@ -1,4 +1,6 @@
-"""Pairs of products bought together, generated without one task per basket.
+"""Products bought together: pairs, counts of pairs, and the graph that baskets form.
+
+Pairs are generated without one task per basket.
 
 A basket (one user's distinct products on one day) with k products yields
 k(k-1)/2 pairs. Generating them with a self-join on the basket key puts all
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendstream.session import cut_lineage
+
 # Products per block before a basket is split further, and the largest split.
 BLOCK_SIZE = 256
 MAX_BLOCKS = 64
@@ -44,3 +48,25 @@ def basket_pairs(items: DataFrame, basket: list[str], item: str) -> DataFrame:
     ]
     joined = left.join(right, cond).where(F.col("item_a") < F.col("item_b"))
     return joined.select(*basket, "item_a", "item_b")
+
+
+def basket_groups(items: DataFrame, basket: list[str], item: str) -> DataFrame:
+    """The graph of items that share baskets, as ``group, node, weight`` for :func:`graphs.weighted_pagerank`.
+
+    ``items`` holds distinct ``(basket..., item)`` rows. A basket is a group of
+    its items, so the graph takes one row per item and basket, however many
+    pairs there are. Baskets of two items are often alike: they become one
+    group for each pair, weighted by their number.
+    """
+    items = cut_lineage(items)
+    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("_n"))
+    # The ids are written before they are joined: counted anew, they could differ.
+    larger = cut_lineage(sizes.where("_n > 2").select(*basket, F.monotonically_increasing_id().alias("group")))
+    alike = basket_pairs(items.join(sizes.where("_n = 2"), basket, "left_semi"), basket, item)
+    pairs = cut_lineage(
+        alike.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .withColumn("group", -1 - F.monotonically_increasing_id())
+    )
+    return items.join(larger, basket).select("group", F.col(item).alias("node"), F.lit(1.0).alias("weight")).unionByName(
+        pairs.select("group", F.explode(F.array("item_a", "item_b")).alias("node"), "weight")
+    )

@@ -65,41 +65,42 @@ def _fingerprint(links: DataFrame) -> tuple:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """PageRank of an undirected weighted graph: ``r(p) = (1-d)/N + d * sum r(q) w(q,p) / W(q)``.
 
-    ``edges`` has ``a, b, weight`` with one row per unordered pair. Returns
-    ``node, rank``; ranks sum to 1. Iterates until no rank moves by more than
-    ``tolerance``, which the damping guarantees: the total movement shrinks by
-    at least the factor ``damping`` each round.
+    ``groups`` has ``group, node, weight``, with each node once in a group of at
+    least two. All nodes of a group are linked with each other, and ``w(q,p)``
+    is the summed weight of the groups that hold both; a single link is a group
+    of two. The links are never listed: a group adds up what its nodes send, and
+    each node takes that sum without its own part. So a round costs as much as
+    ``groups`` has rows, where a group of k nodes has k(k-1)/2 links.
+
+    Returns ``node, rank``; ranks sum to 1. Iterates until no rank moves by more
+    than ``tolerance``, which the damping guarantees: the total movement shrinks
+    by at least the factor ``damping`` each round.
     """
-    both = edges.select("a", "b", "weight").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
-    out_weight = both.groupBy(F.col("a").alias("_q")).agg(F.sum("weight").alias("_W"))
-    transitions = cut_lineage(
-        both.join(out_weight, F.col("a") == F.col("_q")).select(
-            F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("weight") / F.col("_W")).alias("p")
+    members = cut_lineage(groups.select("group", "node", "weight"))
+    others = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    # Per node: the weight of all its links, and of all its groups.
+    nodes = cut_lineage(
+        members.join(others, "group").groupBy("node").agg(
+            F.sum(F.col("weight") * F.col("_others")).alias("_W"), F.sum("weight").alias("_own")
         )
     )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    ranks = cut_lineage(nodes.withColumns({"rank": F.lit(1.0 / n), "_old": F.lit(0.0)}), instead_of=nodes)
     teleport = (1.0 - damping) / n
     while True:
-        flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        updated = cut_lineage(
-            nodes.join(flow, "node", "left").select(
-                "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-            )
+        sent = F.col("rank") / F.col("_W")
+        sums = members.join(ranks.select("node", sent.alias("_sent")), "node").groupBy("group").agg(
+            F.sum("_sent").alias("_sum")
         )
-        delta = updated.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")))
-        ).first()[0]
-        ranks = updated
-        if delta is None or delta <= tolerance:
-            break
-    return ranks
+        flow = members.join(sums, "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("_sum")).alias("_in"))
+        rank = F.lit(teleport) + F.lit(damping) * (F.col("_in") - F.col("_own") * sent)
+        updated = ranks.join(flow, "node").select("node", "_W", "_own", rank.alias("rank"), F.col("rank").alias("_old"))
+        ranks = cut_lineage(updated, instead_of=ranks)
+        if ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0] <= tolerance:
+            return ranks.select("node", "rank")

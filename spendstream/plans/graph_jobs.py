@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendstream.operators.baskets import basket_groups
 from spendstream.operators.graphs import connected_components, weighted_pagerank
-from spendstream.plans.sales_reports import co_purchased_products
+from spendstream.plans.sales_reports import baskets
 from spendstream.plans.tables import accepted_transactions, user_rows
 
 
@@ -61,8 +62,5 @@ def buyer_product_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank of products over the co-purchase graph (weight = shared baskets)."""
-    pairs = co_purchased_products(spark, tables_dir).select(
-        F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("baskets").cast("double").alias("weight")
-    )
-    ranks = weighted_pagerank(pairs)
+    ranks = weighted_pagerank(basket_groups(baskets(spark, tables_dir), ["userId", "day"], "productId"))
     return ranks.select(F.col("node").alias("productId"), "rank")

@@ -207,14 +207,15 @@ def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product that a user bought on a day, once."""
     rows = priced(spark, tables_dir).where(F.col("ts").isNotNull() & (F.col("amount") > 0))
     return rows.select("userId", F.to_date("ts").alias("day"), "productId").distinct()
 
 
 def co_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs bought by the same user on the same day: baskets and distinct users per pair."""
-    pairs = basket_pairs(_baskets(spark, tables_dir), ["userId", "day"], "productId")
+    pairs = basket_pairs(baskets(spark, tables_dir), ["userId", "day"], "productId")
     per_user = pairs.groupBy("item_a", "item_b", "userId").agg(F.count(F.lit(1)).alias("_baskets"))
     return per_user.groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b")).agg(
         F.sum("_baskets").alias("baskets"), F.count(F.lit(1)).alias("users")
@@ -223,7 +224,7 @@ def co_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: buyers, buyers who bought it again on a later day, and their share."""
-    days = _baskets(spark, tables_dir).groupBy("productId", "userId").agg(F.count(F.lit(1)).alias("_days"))
+    days = baskets(spark, tables_dir).groupBy("productId", "userId").agg(F.count(F.lit(1)).alias("_days"))
     per_product = days.groupBy("productId").agg(
         F.count(F.lit(1)).alias("buyers"), F.count(F.when(F.col("_days") >= 2, F.lit(1))).alias("repeat_buyers")
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from spendstream.operators.graphs import weighted_pagerank
 from spendstream.plans import approx_reports as A
 from spendstream.plans import graph_jobs as G
 from spendstream.plans.sales_reports import co_purchased_products, priced
@@ -153,3 +154,14 @@ def test_pagerank_is_the_fixed_point(spark, tables_medium):
     assert abs(ranks.sum() - 1.0) < 1e-9
     for p, i in index.items():
         assert abs(ranks[p] - r[i]) < 1e-9
+
+
+def test_pagerank_never_lists_the_links_of_a_large_group(spark):
+    # 20,000 nodes in one group have 200 million links.
+    groups = spark.range(20_000).select(F.lit(0).alias("group"), F.col("id").alias("node"), F.lit(1.0).alias("weight"))
+    pair = spark.createDataFrame([(1, 0, 3.0), (1, 20_000, 3.0)], "group int, node long, weight double")
+    ranks = {r.node: r["rank"] for r in weighted_pagerank(groups.union(pair)).collect()}
+    n, hub, leaf, rest = 20_001, ranks[0], ranks[20_000], ranks[1]
+    assert len(ranks) == n and abs(sum(ranks.values()) - 1) < 1e-9
+    assert abs(leaf - (0.15 / n + 0.85 * hub * 3 / 20_002)) < 1e-11
+    assert abs(rest - (0.15 / n + 0.85 * (hub / 20_002 + 19_998 * rest / 19_999))) < 1e-11
