@@ -13,6 +13,11 @@ b x b tasks. Small baskets use a single block and cost nothing extra.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,10 @@ from spendstream.session import cut_lineage
 BLOCK_SIZE = 256
 MAX_BLOCKS = 64
 
+# A buyer with a basket of more products is counted in cells (see ``count_pairs``), of about so many pairs each.
+LARGE_BASKET = 64
+PAIRS_PER_CELL = 1_000_000
+
 
 def basket_pairs(items: DataFrame, basket: list[str], item: str) -> DataFrame:
     """Every unordered pair of distinct items within each basket.
@@ -70,3 +79,81 @@ def basket_groups(items: DataFrame, basket: list[str], item: str) -> DataFrame:
     return items.join(larger, basket).select("group", F.col(item).alias("node"), F.lit(1.0).alias("weight")).unionByName(
         pairs.select("group", F.explode(F.array("item_a", "item_b")).alias("node"), "weight")
     )
+
+
+def count_pairs(items: DataFrame, buyer: str, day: str, item: str) -> DataFrame:
+    """Per pair of items in at least one basket: ``item_a, item_b, baskets, users``, with ``item_a < item_b``.
+
+    ``items`` holds distinct ``(buyer, day, item)`` rows; a basket is what one
+    buyer took on one day. Pairs from small baskets are shuffled and added up.
+    Those from large baskets would outgrow the input by far, so they are never
+    moved: items are hashed into blocks, each two blocks form a cell, and a
+    cell receives the items of its blocks, basket by basket, and counts their
+    pairs in memory. There are more cells the more pairs there are.
+    """
+    items = cut_lineage(items)
+    sizes = items.groupBy(buyer, day).agg(F.count(F.lit(1)).alias("_n"))
+    buyers = sizes.groupBy(buyer).agg(F.max("_n").alias("_most"), F.sum(F.col("_n") * (F.col("_n") - 1) / 2).alias("_pairs"))
+    busy = buyers.where(F.col("_most") > LARGE_BASKET).select(buyer)
+    per_buyer = basket_pairs(items.join(busy, buyer, "left_anti"), [buyer, day], item).groupBy("item_a", "item_b", buyer).agg(
+        F.count(F.lit(1)).alias("_baskets")
+    )
+    small = per_buyer.groupBy("item_a", "item_b").agg(F.sum("_baskets").alias("baskets"), F.count(F.lit(1)).alias("users"))
+    most, pairs = buyers.agg(F.max("_most"), F.sum("_pairs")).first()
+    if (most or 0) <= LARGE_BASKET:
+        return small
+
+    blocks = ceil(sqrt(2 * pairs / PAIRS_PER_CELL))
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
+    cell = lambda a, b: (F.least(a, b) * blocks + F.greatest(a, b)).alias("_cell")
+    parts = items.join(busy, buyer, "left_semi").groupBy(buyer, day, block(item).alias("_block")).agg(
+        F.collect_list(item).alias("_items")
+    )
+    others = parts.select(buyer, day, F.col("_block").alias("_other"), F.col("_items").alias("_others"))
+    large = parts.join(others, [buyer, day]).where("_block <= _other").select(
+        cell(F.col("_block"), F.col("_other")), F.col(buyer).alias("_buyer"), "_items", "_others",
+        (F.col("_block") == F.col("_other")).alias("_same"),
+    )
+    in_cells = small.select(cell(block("item_a"), block("item_b")), "*")
+    schema = items.select(F.col(item).alias("item_a"), F.col(item).alias("item_b"), F.lit(0).cast("long").alias("baskets"), F.lit(0).cast("long").alias("users")).schema
+    return in_cells.groupBy("_cell").cogroup(large.groupBy("_cell")).applyInArrow(_count_cell, schema)
+
+
+def _count_cell(small: pa.Table, large: pa.Table) -> pa.Table:
+    """Add the pairs of a cell's large baskets to those already counted."""
+    lists = [large[c].combine_chunks() for c in ("_items", "_others")]
+    texts = [pc.list_flatten(x) for x in lists] + [small[c].combine_chunks() for c in ("item_a", "item_b")]
+    names = pc.unique(pa.chunked_array(texts))
+    names = names.take(pc.sort_indices(names))
+    items, others, item_a, item_b = (pc.index_in(x, value_set=names).to_numpy(zero_copy_only=False).astype(np.int64) for x in texts)
+    n = len(names)
+    starts = [np.cumsum(pc.list_value_length(x).to_numpy(zero_copy_only=False))[:-1] for x in lists]
+    baskets = list(zip(np.split(items, starts[0]), np.split(others, starts[1]), large["_same"].to_pylist())) if len(large) else []
+
+    def pairs(a: np.ndarray, b: np.ndarray, same: bool) -> np.ndarray:
+        codes = np.minimum.outer(a, b) * n + np.maximum.outer(a, b)
+        return codes[np.less.outer(a, b)] if same else codes.ravel()
+
+    by_buyer: dict[str, list[int]] = {}
+    for i, buyer in enumerate(large["_buyer"].to_pylist()):
+        by_buyer.setdefault(buyer, []).append(i)
+    counted = [(item_a * n + item_b, small["baskets"].to_numpy(), small["users"].to_numpy())]
+    for rows in by_buyer.values():
+        codes, times = np.unique(np.concatenate([pairs(*baskets[i]) for i in rows]), return_counts=True)
+        counted.append((codes, times, np.ones_like(times)))
+        if sum(len(c[0]) for c in counted[1:]) > PAIRS_PER_CELL:
+            counted = [_add_up(counted)]
+    codes, times, users = _add_up(counted)
+    columns = [names.take(pa.array(codes // n)), names.take(pa.array(codes % n)), pa.array(times), pa.array(users)]
+    return pa.table(columns, names=["item_a", "item_b", "baskets", "users"])
+
+
+def _add_up(counted: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Baskets and users of equal pairs, summed."""
+    codes, *counts = (np.concatenate(x) for x in zip(*counted))
+    if len(codes) == 0:
+        return codes, *counts
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    return codes[first], *(np.add.reduceat(c[order], first) for c in counts)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstream.operators.baskets import basket_pairs
+from spendstream.operators.baskets import count_pairs
 from spendstream.operators.rankings import count_strictly_worse, top_k_per_group
 from spendstream.plans.enrichment_jobs import ENRICH_LOOKUP_ROWS_CTES_SQL, enrich_lookup_rows
 from spendstream.plans.tables import (
@@ -215,11 +215,8 @@ def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs bought by the same user on the same day: baskets and distinct users per pair."""
-    pairs = basket_pairs(baskets(spark, tables_dir), ["userId", "day"], "productId")
-    per_user = pairs.groupBy("item_a", "item_b", "userId").agg(F.count(F.lit(1)).alias("_baskets"))
-    return per_user.groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b")).agg(
-        F.sum("_baskets").alias("baskets"), F.count(F.lit(1)).alias("users")
-    )
+    pairs = count_pairs(baskets(spark, tables_dir), "userId", "day", "productId")
+    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "baskets", "users")
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
