@@ -87,11 +87,32 @@ def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_spend_sliding_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's purchases and spend in 24-hour windows starting every hour."""
+    """Each user's purchases and spend in 24-hour windows starting every hour.
+
+    An hour lies in 24 windows, but these start on two dates at most. So the
+    purchases are added up by hour, each hour is sent to those dates, and a
+    date's windows are made from its hours where they meet: nothing 24 times as
+    large as the purchases is shuffled or kept.
+    """
     rows = priced(spark, tables_dir).where(F.col("ts").isNotNull())
-    return rows.groupBy("userId", F.window("ts", "24 hours", "1 hour").alias("w")).agg(
+    hours = rows.groupBy("userId", F.floor(F.unix_seconds("ts") / 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("purchases"), _revenue().alias("spend")
-    ).select("userId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "purchases", "spend")
+    )
+    dates = F.array_distinct(F.array(F.floor((F.col("hour") - 23) / 24), F.floor(F.col("hour") / 24)))
+    by_date = hours.select("userId", F.explode(dates).alias("_date"), F.struct("hour", "purchases", "spend").alias("_hour"))
+    by_date = by_date.groupBy("userId", "_date").agg(F.collect_list("_hour").alias("_hours"))
+    first = F.col("_date") * 24
+    windows = by_date.select("userId", "_hours", F.explode(F.sequence(first, first + 23)).alias("_start"))
+    within = F.filter("_hours", lambda h: h["hour"].between(F.col("_start"), F.col("_start") + 23))
+    windows = windows.select("userId", "_start", within.alias("_hours")).where(F.size("_hours") > 0)
+    spends = F.filter(F.col("_hours.spend"), lambda x: x.isNotNull())
+    return windows.select(
+        "userId",
+        F.timestamp_seconds(F.col("_start") * 3600).alias("window_start"),
+        F.timestamp_seconds((F.col("_start") + 24) * 3600).alias("window_end"),
+        F.aggregate("_hours.purchases", F.lit(0).cast("long"), lambda total, x: total + x).alias("purchases"),
+        F.when(F.size(spends) > 0, F.aggregate(spends, F.lit(0.0), lambda total, x: total + x)).alias("spend"),
+    )
 
 
 def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

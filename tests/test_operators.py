@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 
 from reference_check import compare
+from spendstream.plans import sales_reports
 from spendstream.operators import enrich, loyalty
 from spendstream.plans import enrichment_jobs as E
 from spendstream.plans.tables import accepted_transactions, product_rows, user_rows
@@ -63,3 +64,12 @@ def test_line_total_is_32_bit(spark):
 
     row = spark.range(1).select(line_total(F.lit(6), F.lit(2.99).cast("float")).alias("t")).first()
     assert np.float32(row.t) == np.float32(6) * np.float32(2.99)
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sliding_windows_are_made_after_the_last_grouping(spark, tables_medium):
+    plan = _plan(sales_reports.user_spend_sliding_24h(spark, tables_medium))
+    assert "explode(sequence(" in plan and plan.index("explode(sequence(") < plan.index("Aggregate [")
