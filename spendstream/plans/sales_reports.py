@@ -21,6 +21,7 @@ from spendstream.plans.tables import (
     USER_ROWS_CTES_SQL,
     reference_sql,
 )
+from spendstream.session import cut_lineage
 
 # Sessions split where consecutive purchases are more than this far apart.
 SESSION_GAP = "30 minutes"
@@ -203,18 +204,15 @@ def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per user, each scored 1 to 5 by rank."""
     rows = priced(spark, tables_dir).where(F.col("ts").isNotNull())
-    latest = rows.agg(F.max("ts").alias("r")).first()["r"]
-    if latest is None:
-        return spark.createDataFrame(
-            [], "userId string, recency_days double, frequency bigint, monetary double, "
-            "r_score int, f_score int, m_score int"
+    # Everything below reads one row per user, so the purchases are priced once.
+    users = cut_lineage(
+        rows.groupBy("userId").agg(
+            F.max("ts").alias("_last"), F.count(F.lit(1)).alias("frequency"), _revenue().alias("monetary")
         )
-    users = rows.groupBy("userId").agg(
-        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("frequency"), _revenue().alias("monetary")
     )
+    latest, n = users.agg(F.max("_last"), F.count(F.lit(1))).first()
     recency = (F.unix_micros(F.lit(latest)) - F.unix_micros("_last")) / F.lit(86_400_000_000.0)
     users = users.withColumn("recency_days", recency).drop("_last")
-    n = users.count()
     scored = count_strictly_worse(users, "recency_days", "userId", higher_is_better=False, out_col="_cr")
     scored = count_strictly_worse(scored, "frequency", "userId", higher_is_better=True, out_col="_cf")
     scored = count_strictly_worse(scored, "monetary", "userId", higher_is_better=True, out_col="_cm")

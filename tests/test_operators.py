@@ -73,3 +73,11 @@ def _plan(frame):
 def test_sliding_windows_are_made_after_the_last_grouping(spark, tables_medium):
     plan = _plan(sales_reports.user_spend_sliding_24h(spark, tables_medium))
     assert "explode(sequence(" in plan and plan.index("explode(sequence(") < plan.index("Aggregate [")
+
+
+def test_scores_price_the_purchases_once(spark, tables_medium, monkeypatch):
+    written = []
+    cut = sales_reports.cut_lineage
+    monkeypatch.setattr(sales_reports, "cut_lineage", lambda rows: written.append(rows) or cut(rows))
+    plan = sales_reports.rfm_scores(spark, tables_medium)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(written) == 1 and "product_id" not in plan
