@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendstream.functions import codecs
 from spendstream.plans import enrichment_jobs, live_queries, loyalty_jobs, sql_script, topic_jobs
 from spendstream.plans.tables import enriched_topic, transactions_topic
+from spendstream.streaming.batch_tables import BatchTables
 
 CUT = "2026-01-20 00:00:00"
 ARRIVES = {"tx_topic": "timestamp", "enriched_topic": "timestamp", "user_feed": "file_time", "product_feed": "file_time"}
@@ -79,3 +80,10 @@ def test_accepted_and_quarantined_messages_are_all_messages(spark, tables_odd):
         name = every.first()["topic"]
         together = decode(every).select(*position).unionAll(rejected.where(F.col("topic") == name).select(*position))
         assert _rows(together) == _rows(every.select(*position).distinct())
+
+
+def test_loyalty_sets_rejected_messages_aside(spark, tables_odd, tmp_path):
+    live_queries.publish_loyalty_topic(spark, tables_odd, str(tmp_path))
+    rejected = codecs.quarantine_enriched(enriched_topic(spark, tables_odd))
+    kept = BatchTables(spark, f"{tmp_path}/tables").read("quarantine", rejected.schema)
+    assert _rows(kept.select("partition", "offset", "reason")) == _rows(rejected.select("partition", "offset", "reason"))
