@@ -134,8 +134,8 @@ def _loyalty(messages: DataFrame, at: str) -> BatchTables:
 
 def loyalty_levels_stream(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
     """Loyalty tiers from enriched messages, live."""
-    enriched = codecs.decode_enriched(_topic(spark, tables_dir, "enriched_topic"))
-    return _appended(loyalty.loyalty_levels_stream(enriched), at or scratch_path(spark, "loyalty")).select(*LOYALTY_COLUMNS)
+    done = _loyalty(_topic(spark, tables_dir, "enriched_topic"), at or scratch_path(spark, "loyalty"))
+    return done.read("tiers", keyed_jobs.TIERS).select(*LOYALTY_COLUMNS)
 
 
 def publish_loyalty_topic(spark: SparkSession, tables_dir: str, at: str | None = None) -> DataFrame:
