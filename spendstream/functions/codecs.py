@@ -59,19 +59,25 @@ def _parsed(topic: DataFrame, fields: list[str]) -> DataFrame:
     text = _value_text(F.col("value"))
     staged = topic.select(*ENVELOPE_COLUMNS, text.alias("_text")).withColumn("_all", J.parse_with_length(F.col("_text")))
     staged = staged.withColumn("_v", J.only_value(F.col("_all"), F.col("_text"))).drop("_all")
-    # The task id is a non-deterministic marker: Catalyst does not push a
-    # filter through a projection holding one, so the accept/reject filter
-    # (which references it, see ``accepted``) reads the parsed value and
-    # field types computed here instead of inlining, and re-running, the
-    # parse once per reference.
     return staged.select(
         "*",
         J.is_object(F.col("_v")).alias("_is_object"),
         *[J.field_type(F.col("_v"), name).alias(f"_t_{name}") for name in fields],
-        F.spark_partition_id().alias("_task"),
+        _once(),
     )
 
 
+def _once() -> Column:
+    """``_task``, which makes Spark compute the columns beside it once.
+
+    The task id is non-deterministic, and Catalyst pushes no filter through a
+    projection holding such a column. So the accept/reject filter (see
+    ``accepted``) reads the columns computed there, where it would otherwise
+    parse and convert the fields a second time.
+    """
+    return F.spark_partition_id().alias("_task")
+
+
 def _t(name: str) -> Column:
     return F.col(f"_t_{name}")
 
@@ -107,7 +113,7 @@ def classify_transactions(topic: DataFrame) -> DataFrame:
         ids_ok = ids_ok & J.text_field_ok(_t(name))
     decoded = _parsed(topic, TRANSACTION_FIELDS).select(
         *ENVELOPE_COLUMNS,
-        "_task",
+        _once(),
         "_is_object",
         J.unknown_fields(F.col("_text"), TRANSACTION_FIELDS).alias("_unknown"),
         amount.alias("amount"),
@@ -164,7 +170,7 @@ def classify_enriched(topic: DataFrame) -> DataFrame:
         texts_ok = texts_ok & J.text_field_ok(_t(name))
     decoded = _parsed(topic, ENRICHED_FIELDS).select(
         *ENVELOPE_COLUMNS,
-        "_task",
+        _once(),
         "_is_object",
         J.unknown_fields(F.col("_text"), ENRICHED_FIELDS).alias("_unknown"),
         ts.alias("ts"),

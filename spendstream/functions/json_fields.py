@@ -107,7 +107,11 @@ def lenient_integer(
         .when(is_number(t), truncated.cast("decimal(38,0)"))
         .when((t == "STRING") & text.isNotNull(), integer_text(text))
     )
-    value = F.when(whole.between(low, high), whole.cast(as_type))
+    # Nearly all messages hold a plain integer, which needs no decimals.
+    plain = F.try_variant_get(variant, path, "bigint")
+    value = F.when(t == "BIGINT", F.when(plain.between(low, high), plain.cast(as_type))).otherwise(
+        F.when(whole.between(low, high), whole.cast(as_type))
+    )
     ok = is_absent_or_null(t) | value.isNotNull()
     return value, ok
 

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendstream.session import broadcast_row_limit
+from spendstream.session import broadcast_row_limit, cut_lineage
 
 # A key is hot when it holds at least this share of the fact rows. At most
 # 1/HOT_KEY_SHARE keys can qualify, which bounds what is collected.
@@ -72,6 +72,8 @@ def join_dimension(
         # A stream-static join: the static side is re-read each micro-batch.
         return facts.join(dim, on, how)
 
+    # Counting the keys and joining both read the facts: they are computed once.
+    facts = cut_lineage(facts)
     hot = hot_keys(facts, fact_key)
     if not hot:
         return facts.join(dim, on, how)

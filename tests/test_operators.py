@@ -7,6 +7,7 @@ import numpy as np
 from reference_check import compare
 from spendstream.plans import sales_reports
 from spendstream.operators import enrich, loyalty
+from spendstream.operators.joins import join_dimension
 from spendstream.plans import enrichment_jobs as E
 from spendstream.plans.tables import accepted_transactions, product_rows, user_rows
 
@@ -81,3 +82,22 @@ def test_scores_price_the_purchases_once(spark, tables_medium, monkeypatch):
     monkeypatch.setattr(sales_reports, "cut_lineage", lambda rows: written.append(rows) or cut(rows))
     plan = sales_reports.rfm_scores(spark, tables_medium)._jdf.queryExecution().optimizedPlan().toString()
     assert len(written) == 1 and "product_id" not in plan
+
+
+def test_facts_of_a_shuffled_join_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    facts = spark.range(600).selectExpr("id % 3 k", "id").mapInArrow(count, "k long, id long")
+    dim = spark.range(3).selectExpr("id d", "id * 10 v")
+    assert join_dimension(facts, dim, "k", "d", row_id=["id"], max_broadcast_rows=0).count() == 600
+    assert computed.value == 600
+
+
+def test_fields_are_converted_once(spark, tables_small):
+    plan = accepted_transactions(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("gettimestamp" in step for step in plan.splitlines()) == 1
