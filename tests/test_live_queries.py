@@ -87,3 +87,15 @@ def test_loyalty_sets_rejected_messages_aside(spark, tables_odd, tmp_path):
     rejected = codecs.quarantine_enriched(enriched_topic(spark, tables_odd))
     kept = BatchTables(spark, f"{tmp_path}/tables").read("quarantine", rejected.schema)
     assert _rows(kept.select("partition", "offset", "reason")) == _rows(rejected.select("partition", "offset", "reason"))
+
+
+def test_enriched_rows_are_not_kept_in_memory(spark, tables_small, monkeypatch):
+    kept, write = {}, BatchTables.write
+
+    def note(self, table, batch, rows, kind="part"):
+        kept[table] = rows.storageLevel.useMemory
+        write(self, table, batch, rows, kind)
+
+    monkeypatch.setattr(BatchTables, "write", note)
+    assert live_queries.enrich_join_stream(spark, tables_small).count() == enrichment_jobs.enrich_join(spark, tables_small).count()
+    assert kept["enriched"] is False and kept["messages"] is False
