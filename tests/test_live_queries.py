@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendstream.functions import codecs
 from spendstream.plans import enrichment_jobs, live_queries, loyalty_jobs, sql_script, topic_jobs
 from spendstream.plans.tables import enriched_topic, transactions_topic
+from spendstream.streaming import keyed_jobs
 from spendstream.streaming.batch_tables import BatchTables
 
 CUT = "2026-01-20 00:00:00"
@@ -99,3 +100,10 @@ def test_enriched_rows_are_not_kept_in_memory(spark, tables_small, monkeypatch):
     monkeypatch.setattr(BatchTables, "write", note)
     assert live_queries.enrich_join_stream(spark, tables_small).count() == enrichment_jobs.enrich_join(spark, tables_small).count()
     assert kept["enriched"] is False and kept["messages"] is False
+
+
+def test_a_first_batch_joins_no_earlier_purchases(spark, tables_small, monkeypatch):
+    joins, enrich_join = [], keyed_jobs.enrich.enrich_join
+    monkeypatch.setattr(keyed_jobs.enrich, "enrich_join", lambda *tables: joins.append(1) or enrich_join(*tables))
+    assert live_queries.publish_enriched_topic(spark, tables_small).count() > 0
+    assert len(joins) == 1
