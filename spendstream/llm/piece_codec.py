@@ -26,7 +26,7 @@ from spendstream.llm.batches import append_columns
 SPACE = "▁"
 UNKNOWN = " ⁇ ".encode()
 # Chunks and neighbour checks a worker remembers; a bound on memory, not on what is encoded.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 # Longer chunks are encoded anew each time.
 LONGEST_REMEMBERED = 64
 

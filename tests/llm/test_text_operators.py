@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -165,6 +166,17 @@ def test_pieces_of_texts_that_look_like_unknown_ones(spark):
     assert np.frombuffer(codec.encode(given[-1]), dtype=np.int32).tolist() == library.encode(given[-1])
 
 
+def test_an_encoder_stays_small():
+    codec = piece_codec.PieceCodec.of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    codec.encode("first use builds the matcher")
+    tracemalloc.start()
+    for number in range(300_000):
+        codec.encode(str(number))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 45_000_000
+
+
 def test_digest_of_kept_words(spark, tmp_path):
     # Marks that end a line, yet separate no words.
     given = ["a  b \u2028", " \u0085 ", "x\n\u2029", " a\tb ", None, " "]
