@@ -25,11 +25,13 @@ leaves a group in several components, more members ask those of other
 components, until the group is one component or every member has had its turn.
 Each set has a bitmap of 512 parities; two bitmaps differ in no more places than
 their sets do, so most pairs that can't be linked are ruled out before they exist.
+The others are compared by larger bitmaps, less than a tenth of a set's size, which leave
+little more than the linked ones. Only their sets are moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +42,18 @@ from spendstream.llm.batches import prepare, tidy
 from spendstream.llm.exchange import HashFilter, build_filter, by_slice, filter_rows, gather, joined, repeated, slices
 from spendstream.llm.word_arrays import NOT_SPACE, U64, mix, windows, words_of
 from spendstream.operators.graphs import connected_components
-from spendstream.session import cut_lineage, scratch_path
+from spendstream.session import broadcast_row_limit, cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # How many members of a group ask first, and how much that grows each time.
 ASKING, GROWTH = 2, 16
-# How many groups a set remembers, to tell whether two sets met in an earlier one.
-REMEMBERED = 8
 # Shingles are counted in this many cells; the counts only order segments, so shared cells do no harm.
 COUNT_BITS = 18
 
-# Parities that describe a set, in numbers of 64.
+# What is moved of a signature. Two that are taken for one only cost a comparison.
+SIGNATURE_BYTES = 5
+# Parities that describe a set where sets meet, in numbers of 64; a power of two.
 PARITY_LONGS = 8
 
 LOW = U64((1 << 48) - 1)
@@ -83,12 +85,18 @@ def most_apart(size: int, other: int, percent: int) -> int:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls in each of 512 cells, as signed 64-bit numbers."""
-    cells = (mix(shingles) >> U64(40)) % U64(64 * PARITY_LONGS)
-    odd = np.bincount(cells.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    """Whether an odd number of shingles falls in each of two to four cells per shingle, as signed 64-bit numbers."""
+    longs = max(PARITY_LONGS, 1 << (len(shingles) // 32).bit_length())
+    cells = (mix(shingles) >> U64(40)) % U64(64 * longs)
+    odd = np.bincount(cells.astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def fold(odd: np.ndarray, longs: int) -> np.ndarray:
+    """The parities of the same set in fewer cells."""
+    return np.bitwise_xor.reduce(odd.reshape(-1, longs), axis=0)
+
+
 def signatures(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """Hashes that any linked set shares at least one of; see the module's description."""
     size = len(shingles)
@@ -152,23 +160,23 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
             # ``own`` rises, so each set is named once, with its number of signatures.
             first = np.flatnonzero(np.diff(own, prepend=-1))
             names = np.array(owners, dtype=np.int64)[own[first]]
-            yield k, _low_bytes(hashes), names, np.diff(np.append(first, len(own))).astype(np.uint16)
+            yield k, _low_bytes(hashes, SIGNATURE_BYTES), names, np.diff(np.append(first, len(own))).astype(np.uint16)
 
     groups_at = scratch_path(spark, "signature-groups")
     gather(source, ["hashes", "owners", "sizes"], sign, count).mapInArrow(tidy(_shared_signatures), "pairs binary, crowd long, member long").write.parquet(groups_at)
     groups = spark.read.parquet(groups_at)
-    links = _find_links(source, groups, shingle_words, percent)
+    links = _find_links(source, sets, groups, shingle_words, percent)
     return _label(sets, links)
 
 
-def _low_bytes(hashes: np.ndarray) -> np.ndarray:
-    """The low six bytes of each hash, enough to tell the hashes of a slice or a pair of sets apart."""
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6]
+def _low_bytes(hashes: np.ndarray, width: int = 6) -> np.ndarray:
+    """The low bytes of each hash; six are enough to tell the shingles of two sets apart."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :width]
 
 
-def _from_low_bytes(packed: np.ndarray) -> np.ndarray:
-    whole = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
-    whole[:, :6] = packed.reshape(-1, 6)
+def _from_low_bytes(packed: np.ndarray, width: int = 6) -> np.ndarray:
+    whole = np.zeros((len(packed) // width, 8), dtype=np.uint8)
+    whole[:, :width] = packed.reshape(-1, width)
     return whole.view(U64).ravel()
 
 
@@ -210,9 +218,9 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets behind one signature, packed; larger groups member by member, named by their signature."""
+    """Pairs of sets behind one signature, packed; larger groups member by member, equal ones under one name."""
     packed, names, times = joined(batches, "u1", "i8", "u2")
-    hashes, owners = _from_low_bytes(packed), np.repeat(names, times)
+    hashes, owners = _from_low_bytes(packed, SIGNATURE_BYTES), np.repeat(names, times)
     # The same set may come from several batches.
     order = np.lexsort((owners, hashes))
     hashes, owners = hashes[order], owners[order]
@@ -221,20 +229,24 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     hashes, owners = hashes[fresh], owners[fresh]
     places, firsts = repeated(hashes)
     sizes = np.diff(np.append(firsts, len(places)))
-    members, groups = owners[places], hashes[places]
+    members = owners[places]
+    groups = mix(np.add.reduceat(mix(members.astype(U64)), firsts)) if len(firsts) else hashes[:0]
     small = np.repeat(sizes == 2, sizes)
     found = np.unique(members[small].reshape(-1, 2), axis=0)
     names = ["pairs", "crowd", "member"]
     for start in range(0, len(found), 1 << 16):
         packed = found[start : start + (1 << 16)].tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names=names)
-    crowds = groups[~small].astype(np.int64), members[~small]
+    large = np.zeros(len(sizes), dtype=bool)
+    large[np.unique(groups, return_index=True)[1]] = True
+    large = np.repeat(large & (sizes > 2), sizes)
+    crowds = np.repeat(groups, sizes)[large].astype(np.int64), members[large]
     for start in range(0, len(crowds[0]), 1 << 16):
         own = [pa.array(x[start : start + (1 << 16)]) for x in crowds]
         yield pa.RecordBatch.from_arrays([pa.nulls(len(own[0]), pa.binary()), *own], names=names)
 
 
-def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _find_links(source: DataFrame, sets: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """All verified links between sets that matter to components, as ``a, b``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,32 +255,28 @@ def _find_links(source: DataFrame, groups: DataFrame, shingle_words: int, percen
                 both = np.frombuffer(packed, dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
-    pairs = groups.where("pairs is not null").select("pairs").mapInArrow(tidy(unpack), "a long, b long").distinct()
-    crowds = groups.where("crowd is not null").select("crowd", "member")
-    members = cut_lineage(
-        crowds.groupBy("member").agg(
-            F.count(F.lit(1)).alias("weight"), F.slice(F.array_sort(F.collect_set("crowd")), 1, REMEMBERED).alias("met"), F.lit(False).alias("asked")
-        )
-    )
-    shingles = _candidate_sets(source, pairs, crowds, shingle_words)
+    pairs = cut_lineage(groups.where("pairs is not null").select("pairs").mapInArrow(tidy(unpack), "a long, b long").distinct())
+    crowds = cut_lineage(groups.where("crowd is not null").select("crowd", "member").distinct())
+    shingles = _candidate_sets(source, sets, pairs, crowds, shingle_words)
+    described = shingles.select(F.col("key").alias("member"), "n", "odd").dropDuplicates(["member"])
+    members = crowds.groupBy("member").agg(F.count(F.lit(1)).alias("weight"), F.lit(False).alias("asked"))
+    members = cut_lineage(members.join(described, "member"))
     links = cut_lineage(_verify(pairs, shingles, percent))
     asking = ASKING
     while True:
         labels = connected_components(links).select(F.col("node").alias("member"), "label")
-        known = crowds.join(members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member")), "member")
+        known = members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
         # Groups that have become one component need no more comparisons.
-        mixed = known.groupBy("crowd").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("crowd")
-        described = shingles.select(F.col("key").alias("member"), "n", "odd")
-        crowds = cut_lineage(known.join(mixed, "crowd", "left_semi").join(described, "member"))
-        askers = cut_lineage((_nominees(crowds) if asking == ASKING else _first_in_line(crowds, asking)).withColumn("asks", F.lit(True)))
+        labelled = crowds.join(known.select("member", "label"), "member")
+        mixed = labelled.groupBy("crowd").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("crowd")
+        crowds = cut_lineage(crowds.join(mixed, "crowd", "left_semi"), instead_of=crowds)
+        ranked = crowds.join(known.select("member", "weight", "asked"), "member")
+        askers = cut_lineage((_nominees(ranked) if asking == ASKING else _first_in_line(ranked, asking)).withColumn("asks", F.lit(True)))
         if not askers.limit(1).count():
             return links
-        crowds = crowds.join(askers, "member", "left").withColumn("asks", F.col("asks").isNotNull())
-        links = cut_lineage(links.unionAll(_verify(_questions(crowds, percent), shingles, percent)))
-        members = cut_lineage(
-            members.join(askers, "member", "left").select("member", "weight", "met", (F.col("asked") | F.col("asks").isNotNull()).alias("asked"))
-        )
-        crowds = crowds.select("crowd", "member")
+        known = known.join(askers, "member", "left").withColumn("asks", F.col("asks").isNotNull())
+        links = cut_lineage(links.unionAll(_verify(_questions(crowds.join(known, "member"), percent), shingles, percent)), instead_of=links)
+        members = cut_lineage(known.select("member", "weight", (F.col("asked") | F.col("asks")).alias("asked"), "n", "odd"), instead_of=members)
         asking *= GROWTH
 
 
@@ -290,67 +298,89 @@ def _first_in_line(crowds: DataFrame, asking: int) -> DataFrame:
 
 
 def _questions(crowds: DataFrame, percent: int) -> DataFrame:
-    """Members that ask, with every member of another component they share a group with, may be linked to and haven't met."""
-    named = {"member": "a", "label": "_label", "met": "_met", "n": "_n", "odd": "_odd"}
+    """Members that ask, with every member of another component they share a group with and may be linked to."""
+    named = {"member": "a", "label": "_label", "n": "_n", "odd": "_odd"}
     one = crowds.where("asks").select("crowd", *named).withColumnsRenamed(named)
     apart = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("_odd")[i])) for i in range(PARITY_LONGS))
     near = apart * (100 + percent) <= (F.col("n") + F.col("_n")) * (100 - percent)
-    first_time = ~F.exists("_met", lambda group: (group < F.col("crowd")) & F.array_contains("met", group))
     fresh = (F.col("label") != F.col("_label")) & ~F.col("asked") & (~F.col("asks") | (F.col("a") < F.col("member")))
-    return one.join(crowds, "crowd").where(fresh & near & first_time).select("a", F.col("member").alias("b")).distinct()
+    return one.join(crowds, "crowd").where(fresh & near).select("a", F.col("member").alias("b")).distinct()
+
 
+def _candidate_sets(source: DataFrame, sets: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int) -> DataFrame:
+    """``key, shingles, n, parities, odd`` of every set that takes part in a comparison, and few others.
 
-def _candidate_sets(source: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int) -> DataFrame:
-    """``key, shingles, n, odd`` of every set that takes part in a comparison (and few others), once each."""
+    A set is taken from the document with the smallest id that has it, so copies
+    are not moved to be told apart. Where ids repeat, so may sets.
+    """
     spark = source.sparkSession
     count = slices(spark)
 
+    def places(keys: np.ndarray, ids: pa.Array) -> np.ndarray:
+        return mix(keys.astype(U64) ^ mix(ids.fill_null(0).to_numpy().astype(U64)))
+
     def mark(batch: pa.RecordBatch) -> Iterator[tuple]:
-        yield from filter_rows(batch.column(0).to_numpy().astype(U64))
+        yield from filter_rows(places(batch.column("key").to_numpy(), batch.column("doc_id")))
 
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).unionAll(crowds.select("member"))
-    wanted: HashFilter = build_filter(gather(keys.distinct(), ["bits"], mark, count))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).unionAll(crowds.select("member")).distinct()
+    firsts = sets.where("slice is null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    wanted: HashFilter = build_filter(gather(firsts.join(keys, "key", "left_semi"), ["bits"], mark, count))
     shared = spark.sparkContext.broadcast(wanted)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {set_key(s): s for _, s in shingle_sets(batch.column("text"), shingle_words) if len(s)}
-            keys = np.array(list(sets), dtype=np.int64)
-            keys = keys[shared.value.may_hold(keys.astype(U64))]
-            own = [sets[k] for k in keys.tolist()]
-            blobs = [_low_bytes(np.sort(s & LOW)).tobytes() for s in own]
-            odd = pa.array([parities(s) for s in own], pa.list_(pa.int64()))
-            columns = [pa.array(keys), pa.array(blobs, pa.binary()), pa.array([len(s) for s in own], pa.int64()), odd]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "shingles", "n", "odd"])
+            rows = [(row, set_key(s), s) for row, s in shingle_sets(batch.column("text"), shingle_words) if len(s)]
+            ids = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
+            held = shared.value.may_hold(places(np.array([r[1] for r in rows], dtype=np.int64), ids))
+            found = {rows[i][1]: rows[i][2] for i in np.flatnonzero(held)}
+            odd = [parities(s) for s in found.values()]
+            columns = [
+                pa.array(list(found), pa.int64()),
+                pa.array([_low_bytes(np.sort(s & LOW)).tobytes() for s in found.values()], pa.binary()),
+                pa.array([len(s) for s in found.values()], pa.int64()),
+                pa.array([x.tobytes() for x in odd], pa.binary()),
+                pa.array([fold(x, PARITY_LONGS) for x in odd], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "shingles", "n", "parities", "odd"])
 
     at = scratch_path(spark, "candidate-sets")
-    source.select("text").mapInArrow(tidy(pick), "key long, shingles binary, n long, odd array<long>").dropDuplicates(["key"]).write.parquet(at)
+    source.mapInArrow(tidy(pick), "key long, shingles binary, n long, parities binary, odd array<long>").write.parquet(at)
     return spark.read.parquet(at)
 
 
-def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are alike enough, by counting common shingles."""
-    # Later comparisons are few, and only their sets are moved.
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are alike enough, by counting common shingles if their parities allow it."""
+
+    def may_be_linked(left: bytes, right: bytes, n: int, m: int) -> bool:
+        x, y = (np.frombuffer(s, dtype=np.int64) for s in (left, right))
+        longs = min(len(x), len(y))
+        apart = int(np.bitwise_count((fold(x, longs) ^ fold(y, longs)).view(U64)).sum())
+        return 100 * min(n, m) >= percent * max(n, m) and apart <= most_apart(n, m, percent)
+
+    def linked(left: bytes, right: bytes, n: int, m: int) -> bool:
+        x, y = (_from_low_bytes(np.frombuffer(s, dtype=np.uint8)) for s in (left, right))
+        common = int((x[np.minimum(np.searchsorted(x, y), n - 1)] == y).sum())
+        return 100 * common >= percent * (n + m - common)
+
+    return _compare(_compare(pairs, sets, "parities", may_be_linked), sets, "shingles", linked)
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[bytes, bytes, int, int], bool]) -> DataFrame:
+    """The pairs that pass a test of one column of both sets, and of their sizes. Only what pairs need is moved."""
     pairs = cut_lineage(pairs)
-    shingles = cut_lineage(shingles.select("key", "shingles").join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi"))
-    sides = pairs.join(shingles.withColumnsRenamed({"key": "a", "shingles": "left"}), "a").join(
-        shingles.withColumnsRenamed({"key": "b", "shingles": "right"}), "b"
-    )
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if pairs.count() <= broadcast_row_limit(pairs.sparkSession):
+        keys = F.broadcast(keys)
+    own = sets.select("key", "n", F.col(column).alias("own")).join(keys, "key", "left_semi").dropDuplicates(["key"])
+    one, other = (own.withColumnsRenamed({"key": side, "n": f"n_{side}", "own": f"own_{side}"}) for side in ("a", "b"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (_from_low_bytes(np.frombuffer(s.as_buffer(), dtype=np.uint8)) for s in (left, right))
-                common = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    place = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                    common = int((x[place] == y).sum())
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
-            mask = pa.array(good, pa.bool_())
+            sides = [batch.column(name) for name in ("own_a", "own_b", "n_a", "n_b")]
+            mask = pa.array([alike(*(x.as_py() for x in row)) for row in zip(*sides)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(mask), batch.column("b").filter(mask)], names=["a", "b"])
 
-    return sides.select("a", "b", "left", "right").mapInArrow(tidy(compare), "a long, b long")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(tidy(test), "a long, b long")
 
 
 def _label(sets: DataFrame, links: DataFrame) -> DataFrame:

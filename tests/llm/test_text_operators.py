@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -93,6 +94,22 @@ def test_parities_never_differ_more_than_their_sets():
         assert apart <= len(np.setxor1d(one, other))
 
 
+def test_parities_rule_out_large_sets_that_have_little_in_common():
+    one, other = np.random.default_rng(7).integers(0, 2**63, (2, 3000), dtype=np.uint64)
+    other[:1000] = one[:1000]
+    apart = np.bitwise_count((set_join.parities(one) ^ set_join.parities(other)).view(np.uint64)).sum()
+    assert apart > set_join.most_apart(3000, 3000, 75)
+
+
+def test_sets_behind_several_signatures_are_one_group():
+    sets, hashes = np.array([11, 12, 13], dtype=np.int64), np.array([5, 9], dtype=np.uint64)
+    signed = np.ascontiguousarray(set_join._low_bytes(np.tile(hashes, 3), set_join.SIGNATURE_BYTES)).tobytes()
+    columns = [pa.array([0], pa.int32()), *(pa.array([x], pa.binary()) for x in (signed, sets.tobytes(), np.full(3, 2, np.uint16).tobytes()))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["slice", "hashes", "owners", "sizes"])
+    found = pa.Table.from_batches(list(set_join._shared_signatures(iter([batch])))).to_pydict()
+    assert found["member"] == [11, 12, 13] and len(set(found["crowd"])) == 1
+
+
 def test_repeated_passages(documents, texts):
     words = {i: SPACE.findall(t or "") for i, t in texts.items()}
     places = {}
